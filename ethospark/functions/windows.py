@@ -1,0 +1,34 @@
+"""Row-window frames over a frame-ordered track.
+
+All frames count rows, never frame numbers, so a frame missing from the
+whole video is simply not a row.  ``trailing(w)`` is the row and the
+``w - 1`` before it; ``centred(w)`` spans ``w // 2`` rows back and
+``(w - 1) // 2`` ahead, so even sizes lean to the past.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, WindowSpec
+from pyspark.sql import functions as F
+
+
+def trailing(spec: WindowSpec, w: int) -> WindowSpec:
+    return spec.rowsBetween(-(w - 1), 0)
+
+
+def centred(spec: WindowSpec, w: int) -> WindowSpec:
+    return spec.rowsBetween(-(w // 2), (w - 1) // 2)
+
+
+def gated(agg: Column, present: Column, frame: WindowSpec, min_count: int) -> Column:
+    """Apply a windowed aggregate only when ``present`` has enough non-NULL rows.
+
+    ``min_count`` is never below 1, so an all-NULL window gives NULL.
+    """
+    need = max(1, int(min_count))
+    return F.when(F.count(present).over(frame) >= need, agg.over(frame))
+
+
+def safe_std(x: Column, frame: WindowSpec) -> Column:
+    """Sample standard deviation over the frame; NULL with fewer than two values."""
+    return F.stddev_samp(x).over(frame)
