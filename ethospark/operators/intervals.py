@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ethospark.operators.sequence import (CHUNK_ROWS, FRAME_BLOCK, chunk_window, index_rows, own_rows,
-                                          prefix_max_before, with_halo)
+from ethospark.operators.sequence import (CHUNK_ROWS, FRAME_BLOCK, chunk_window, index_rows, materialize,
+                                          own_rows, prefix_max_before, with_halo)
 from ethospark.operators.tracks import TRACK_KEY
 
 INTERVAL_COLS = [*TRACK_KEY, "action", "start_frame", "stop_frame"]
@@ -35,7 +35,7 @@ def run_length_intervals(decided: DataFrame, value: str = "action", keys: list[s
     a track pairs with its k-th end, both numbered with blocked indexing.
     """
     rows = decided.select(*keys, frame, F.col(value).alias("_v"))
-    rows = index_rows(rows, keys, [frame], F.floor(F.col(frame) / F.lit(frame_block)))
+    rows = index_rows(materialize(rows), keys, [frame], F.floor(F.col(frame) / F.lit(frame_block)))
     halo = with_halo(rows, back=1, ahead=1, chunk_rows=chunk_rows)
     w = chunk_window(keys)
     marked = (halo.withColumn("_prev_rn", F.lag("rn").over(w))
@@ -43,14 +43,14 @@ def run_length_intervals(decided: DataFrame, value: str = "action", keys: list[s
               .withColumn("_next_rn", F.lead("rn").over(w))
               .withColumn("_next", F.lead("_v").over(w))
               .withColumn("_next_frame", F.lead(frame).over(w)))
-    marked = own_rows(marked)
+    marked = materialize(own_rows(marked))
     is_start = F.col("_prev_rn").isNull() | ~F.col("_v").eqNullSafe(F.col("_prev"))
     is_end = F.col("_next_rn").isNull() | ~F.col("_v").eqNullSafe(F.col("_next"))
     block = F.floor(F.col(frame) / F.lit(frame_block))
     starts = index_rows(marked.filter(is_start).select(*keys, frame, "_v"), keys, [frame], block, rn="_k")
     ends = index_rows(marked.filter(is_end).select(*keys, frame, "_next_frame"), keys, [frame], block, rn="_k")
     last_stop = F.col(f"e.{frame}") + 1 if keep_last_run else F.lit(None)
-    runs = (starts.alias("s").join(ends.alias("e"), [*keys, "_k"])
+    runs = (materialize(starts).alias("s").join(materialize(ends).alias("e"), [*keys, "_k"])
             .select(*keys, F.col("s._v").alias(value), F.col(f"s.{frame}").alias("start_frame"),
                     F.coalesce(F.col("e._next_frame"), last_stop).cast("int").alias("stop_frame")))
     return runs.filter(F.col(value).isNotNull() & F.col("stop_frame").isNotNull())
@@ -69,11 +69,11 @@ def greedy_overlap_removal(intervals: DataFrame, keys: list[str] = TRACK_KEY,
     folded with ``aggregate`` over its sorted members.
     """
     order = ["start_frame", "stop_frame", value]
-    iv = intervals.select(*keys, value, "start_frame", "stop_frame")
+    iv = materialize(intervals.select(*keys, value, "start_frame", "stop_frame"))
     block = F.floor(F.col("start_frame") / F.lit(frame_block))
-    iv = prefix_max_before(iv, keys, order, block, "stop_frame", "_reach")
+    iv = materialize(prefix_max_before(iv, keys, order, block, "stop_frame", "_reach"))
     iv = iv.withColumn("_new", F.col("_reach").isNull() | (F.col("_reach") <= F.col("start_frame")))
-    iv = index_rows(iv, keys, order, block, rn="_pos")
+    iv = materialize(index_rows(iv, keys, order, block, rn="_pos"))
     # A row belongs to the chain whose head is the latest head at or before it.
     head_of = prefix_max_before(
         iv.withColumn("_h", F.when(F.col("_new"), F.col("_pos"))), keys, ["_pos"],
@@ -121,7 +121,7 @@ def number_rows(df: DataFrame, order: list[str], block: str = "video_id", out: s
     Offsets come from per-block counts (one row per video), so no task sees
     more than one video's rows.
     """
-    return index_rows(df, [], order, F.col(block), rn=out)
+    return index_rows(materialize(df), [], order, F.col(block), rn=out)
 
 
 RUN_LENGTH_INTERVALS_SQL = """

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ethospark.functions.rates import scale
+from ethospark.session import checkpoint_dir
 
 # Frames per block when numbering frames, and rows per window chunk.  Both
 # bound the rows one task handles for one video or track.
@@ -34,6 +35,17 @@ FRAME_BLOCK = 1 << 16
 CHUNK_ROWS = 1 << 17
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where one intermediate feeds several branches: without the cut, the
+    blocked-prefix steps (which read their input twice) would double the plan
+    at every step.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def index_frames(frames: DataFrame, key: str = "video_id", order: str = "video_frame",
                  block: int = FRAME_BLOCK) -> DataFrame:
     """Add ``rn`` (0-based position of ``order`` within ``key``) and ``n_frames``.

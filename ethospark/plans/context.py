@@ -51,7 +51,8 @@ class Job:
 
     @cached_property
     def pose(self) -> DataFrame:
-        return pose.pose_rows(self.videos, self.t.keypoints, self.universe, self.frame_block)
+        """The pose grid, written once: single and pair tracks both start here."""
+        return pose.pose_rows(self.videos, self.t.keypoints, self.universe, self.frame_block).checkpoint()
 
     @cached_property
     def single(self) -> DataFrame:

@@ -18,6 +18,7 @@ from ethospark.functions.geometry import dist
 from ethospark.operators import catalog, evaluation, intervals, keypoints, labels, pose, scores, tracks
 from ethospark.operators.catalog import distinct_videos
 from ethospark.operators.keypoints import valid_xy
+from ethospark.operators.sequence import materialize
 from ethospark.plans.context import Job
 from ethospark.plans.outputs import run_folder
 from ethospark.sources import ingest
@@ -254,7 +255,7 @@ def repair_and_tile(spark: SparkSession, decoded: DataFrame, videos: DataFrame,
     """Validity filter, fallback tiles for videos left empty, and row ids."""
     obs = Observation("interval_validity")
     valid_flag = F.col("start_frame") < F.col("stop_frame")
-    checked = decoded.observe(obs, F.count(F.when(~valid_flag, 1)).alias("dropped_invalid")).filter(valid_flag)
+    checked = materialize(decoded).observe(obs, F.count(F.when(~valid_flag, 1)).alias("dropped_invalid")).filter(valid_flag)
     elig = eligible_test_videos(videos)
     kept = checked.join(elig.select("video_id"), "video_id", "left_semi")
     empty = elig.select("video_id").join(kept.select("video_id").distinct(), "video_id", "left_anti")
