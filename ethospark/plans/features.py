@@ -7,6 +7,7 @@ family has several), and casts values to float at the end.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,3 +242,14 @@ def pair_feature_table(spark, folder):
     j = Job(spark, folder)
     df = FP.pair_window_features(j.pair, j.rates, j.chunk_rows)
     return df.select(*PAIR_OUT, "body_parts_tracked", "lab_id", *[_f(c) for c in FP.PAIR_FEATURES])
+
+
+def rolling_custom_aggregate(spark, folder, func=np.nanmedian, n: int = 30):
+    """Centred rolling median (or any array -> number ``func``) of the ear spread per single track."""
+    from ethospark.operators.rolling import rolling_apply
+    j = Job(spark, folder)
+    tr = j.single.filter(FS.has_parts("parts", "ear_left", "ear_right"))
+    spread = F.sqrt((F.col("pose.ear_left.x") - F.col("pose.ear_right.x")) ** 2
+                    + (F.col("pose.ear_left.y") - F.col("pose.ear_right.y")) ** 2)
+    out = rolling_apply(tr, spread, func, n, j.rates, chunk_rows=j.chunk_rows)
+    return out.select(*SINGLE_OUT, F.lit(n).alias("n"), F.col("value").cast("float").alias("value"))

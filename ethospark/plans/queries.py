@@ -329,6 +329,14 @@ def proximity_bands(spark: SparkSession, folder: str) -> DataFrame:
                     one((d >= 15) & (d < 30)).alias("med"), one(d >= 30).alias("far"))
 
 
+def proximity_episodes_frames(videos: DataFrame, keypoints_df: DataFrame) -> DataFrame:
+    """Proximity episodes from catalog and keypoint DataFrames (any subset of videos)."""
+    grid = pose.pose_rows(videos, keypoints_df)
+    pairs = tracks.pair_tracks(grid, videos)
+    p = centre_distance(pairs).select(*TRACK_KEY, "video_frame", band_of(F.col("_d")).alias("band"))
+    return intervals.run_length_intervals(p, value="band")
+
+
 def proximity_episodes_of(job: Job) -> DataFrame:
     p = centre_distance(job.pair).select(*TRACK_KEY, "video_frame", band_of(F.col("_d")).alias("band"))
     return intervals.run_length_intervals(p, value="band", frame_block=job.frame_block, chunk_rows=job.chunk_rows)
