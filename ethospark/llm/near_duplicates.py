@@ -111,25 +111,25 @@ def signatures(docs: DataFrame, key: str, text: str, words: int, prefix: int) ->
 
 
 def _alike(parts: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Edges that connect the sets of each tree node whose signatures agree in a share of ``least``."""
+    """One edge per member that connects sets of a tree node whose signatures agree in a share of ``least``."""
     for table, _ in whole_runs(parts, ["node", "first", "second"]):
         ids = table["id"].to_numpy()
         width = len(table["signature"][0].as_py())
         marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, width)
         run = np.cumsum(np.append(0, np.any([np.diff(table[k].to_numpy()) != 0 for k in ("node", "first", "second")], 0)))
         root, step = np.arange(len(ids)), 1
-        left, right = [], []
         while len(at := np.flatnonzero(run[step:] == run[:-step])):
-            at = at[(marks[at] == marks[at + step]).mean(1) >= least]
             at = at[root[at] != root[at + step]]
-            left.append(ids[at])
-            right.append(ids[at + step])
-            low = np.minimum(root[at], root[at + step])
-            np.minimum.at(root, at, low)
-            np.minimum.at(root, at + step, low)
-            root = root[root]
+            at = at[(marks[at] == marks[at + step]).mean(1) >= least]
+            while len(at):
+                ends = np.sort([root[at], root[at + step]], 0)
+                np.minimum.at(root, ends[1], ends[0])
+                while (root[root] != root).any():
+                    root = root[root]
+                at = at[root[at] != root[at + step]]
             step += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*x, ids[:0]])) for x in (left, right)], ["a", "b"])
+        joined = np.flatnonzero(root != np.arange(len(ids)))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[joined]), pa.array(ids[root[joined]])], ["a", "b"])
 
 
 def _links(parts: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
