@@ -127,6 +127,18 @@ PAIR_FEATURES = (
 )
 
 
+def cross_distances(parts: list[str]) -> dict[str, F.Column]:
+    """Squared distance from each part of the agent to each of the target; NULL where one is absent."""
+    return {f"d2_{p}_to_{q}": sqdist(F.col(f"a.{p}"), F.col(f"b.{q}")) for p in parts for q in parts}
+
+
+def proximity_bands(distance: F.Column) -> dict[str, F.Column]:
+    """One-hot band of the centre distance in cm; all 0 where it is unknown."""
+    within = {"v_cls": distance < 5, "cls": (distance >= 5) & (distance < 15),
+              "med": (distance >= 15) & (distance < 30), "far": distance >= 30}
+    return {name: F.when(held, 1.0).otherwise(0.0) for name, held in within.items()}
+
+
 def pair_window_features(tracks: DataFrame, rates: list[float], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     groups = rate_groups(rates, ALL_LENGTHS)
     return union_by_rate(tracks, groups, lambda d, fps: _branch(d, fps, chunk_rows))

@@ -11,6 +11,7 @@ runs over halo chunks so no task holds a whole long track.
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,8 @@ from pyspark.sql import types as T
 from ethospark.functions.geometry import EPS, cosine, dist, norm, sqdist
 from ethospark.functions.rates import scale, scale_signed
 from ethospark.functions.windows import centred, gated, trailing
-from ethospark.operators.sequence import (CHUNK_ROWS, chunk_window, own_rows, rate_groups, union_by_rate,
-                                          with_halo)
+from ethospark.operators.sequence import (CHUNK_ROWS, chunk_window, materialize, own_rows, rate_groups,
+                                          union_by_rate, with_halo)
 
 KEYS = ["video_id", "agent_id", "target_id"]
 
@@ -188,6 +189,11 @@ SINGLE_FEATURES = (
 )
 
 
+def within_distances(parts: list[str]) -> dict[str, F.Column]:
+    """Squared distance of every two parts of one mouse; NULL where a part is absent."""
+    return {f"d2_{p}_{q}": sqdist(point(p), point(q)) for p, q in combinations(parts, 2)}
+
+
 def single_window_features(tracks: DataFrame, rates: list[float], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """All single-subject window features, one row per track frame (doubles).
 
@@ -200,46 +206,85 @@ def single_window_features(tracks: DataFrame, rates: list[float], chunk_rows: in
 
 
 # ----------------------------------------------------------- exponential means
-def ewm_halo(fps: float, spans: list[int] = LONG_WINDOWS, tol: float = 1e-18, gap: int = 2048) -> int:
-    """Rows of history after which older weights are below ``tol`` of the newest."""
-    s = max(scale(n, fps) for n in spans)
-    q = 1.0 - 2.0 / (s + 1.0)
-    return int(math.ceil(math.log(tol) / math.log(q))) + gap if q > 0 else gap
-
-
-def _ewm_frame(spans: dict[int, int]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("rn")
-        out = {"video_id": pdf["video_id"].to_numpy(), "agent_id": pdf["agent_id"].to_numpy(),
-               "target_id": pdf["target_id"].to_numpy(), "video_frame": pdf["video_frame"].to_numpy(),
-               "_own": pdf["_own"].to_numpy()}
-        for n, span in spans.items():
-            for axis in ("x", "y"):
-                series = pdf[f"c{axis}"].astype("float64")
-                out[f"{axis}_e{n}"] = series.ewm(span=span, adjust=True, ignore_na=False, min_periods=1).mean().to_numpy()
-        return pd.DataFrame(out)
-    return run
+SERIES = [f"{axis}_e{n}" for n in LONG_WINDOWS for axis in ("x", "y")]
+
+
+def _decay(fps: float, n: int) -> float:
+    """Log of the factor by which a weight shrinks per row."""
+    return math.log(max(1.0 - 2.0 / (scale(n, fps) + 1.0), 1e-300))
+
+
+def _chunk_means(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Means over one chunk's own rows, with the log of the weight behind each.
+
+    ``_w*`` is missing until the chunk's first value. ``_d*`` is the log of what
+    is left, at each row, of weight from before the chunk.
+    """
+    pdf = pdf.sort_values("rn")
+    out = pdf[[*KEYS, "chunk", "video_frame", "rn", "fps"]].copy()
+    row = np.arange(len(pdf))
+    for n in LONG_WINDOWS:
+        decay = _decay(pdf["fps"].iloc[0], n)
+        factor = math.exp(decay)
+        out[f"_d{n}"] = (row + 1) * decay
+        for axis in ("x", "y"):
+            series = pdf[f"c{axis}"].astype("float64").reset_index(drop=True)
+            present = series.notna().to_numpy()
+            out[f"{axis}_e{n}"] = series.ewm(alpha=1 - factor, ignore_na=False, min_periods=1).mean().to_numpy()
+            # Sum of weights at each value; it is at least 1 there, so its log is safe.
+            first = present[:1].astype(float)
+            mean = pd.Series(present.astype(float)).ewm(alpha=1 - factor, adjust=False).mean().to_numpy()
+            start = first * np.exp(row * decay)
+            weight = np.log(np.maximum((mean - start) / (1 - factor) + start, 1e-12))
+            last = np.maximum.accumulate(np.where(present, row, -1))
+            out[f"_w{axis}_e{n}"] = np.where(last >= 0, weight[last] + (row - last) * decay, np.nan)
+    return out
+
+
+def _carry(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Mean and log weight of all rows before each chunk of a track; one row in and out per chunk."""
+    pdf = pdf.sort_values("chunk").reset_index(drop=True)
+    out = pdf[[*KEYS, "chunk"]].copy()
+    for name in SERIES:
+        mean, weight, means, weights = np.nan, np.nan, [], []
+        for own, own_weight, left in zip(pdf[name], pdf[f"_w{name}"], pdf[f"_d{name[3:]}"]):
+            means.append(mean)
+            weights.append(weight)
+            weight += left
+            if not np.isnan(own_weight):
+                both = own_weight if np.isnan(weight) else np.logaddexp(weight, own_weight)
+                mean = own if np.isnan(weight) else mean + (own - mean) * math.exp(own_weight - both)
+                weight = both
+        out[f"_m{name}"], out[f"_c{name}"] = means, weights
+    return out
 
 
 def exponential_means(tracks: DataFrame, rates: list[float], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Exponentially weighted body-centre means with rate-scaled spans.
 
-    The recurrence runs per (track, chunk) in ``applyInPandas`` on narrow
-    columns; each chunk carries enough history that dropped weights are below
-    1e-18 of the current ones, so chunking does not change the values.
+    Each (track, chunk) averages its own rows. The state at the chunks' ends is
+    carried forward over the small table of chunks and blended in by weight, so
+    the values are those of the whole track however long it or a gap in it is.
+    Rows without a value repeat the last mean.
     """
-    schema = T.StructType([T.StructField("video_id", T.LongType()), T.StructField("agent_id", T.StringType()),
-                           T.StructField("target_id", T.StringType()), T.StructField("video_frame", T.IntegerType()),
-                           T.StructField("_own", T.BooleanType())]
-                          + [T.StructField(f"{a}_e{n}", T.DoubleType()) for n in LONG_WINDOWS for a in ("x", "y")])
-    narrow = tracks.select(*KEYS, "video_frame", "rn", "fps", F.col("pose.body_center.x").alias("cx"),
-                           F.col("pose.body_center.y").alias("cy"))
-
-    def build(d: DataFrame, fps: float) -> DataFrame:
-        h = with_halo(d, ewm_halo(fps), 0, max(chunk_rows, 4 * ewm_halo(fps)))
-        spans = {n: scale(n, fps) for n in LONG_WINDOWS}
-        res = h.groupBy(*KEYS, "chunk").applyInPandas(_ewm_frame(spans), schema)
-        return res.filter(F.col("_own")).drop("_own")
-
-    groups = rate_groups(rates, LONG_WINDOWS)
-    return union_by_rate(narrow, groups, build)
+    doubles = lambda names: [T.StructField(n, T.DoubleType()) for n in names]
+    keys = [T.StructField("video_id", T.LongType()), T.StructField("agent_id", T.StringType()),
+            T.StructField("target_id", T.StringType()), T.StructField("chunk", T.LongType())]
+    rows = T.StructType(keys + [T.StructField("video_frame", T.IntegerType()), T.StructField("rn", T.LongType())]
+                        + doubles(["fps", *[c for n in LONG_WINDOWS for c in
+                                            (f"_d{n}", f"x_e{n}", f"_wx_e{n}", f"y_e{n}", f"_wy_e{n}")]]))
+    narrow = tracks.select(*KEYS, F.floor(F.col("rn") / chunk_rows).cast("long").alias("chunk"), "video_frame",
+                           F.col("rn").cast("long").alias("rn"), F.col("fps").cast("double").alias("fps"),
+                           F.col("pose.body_center.x").alias("cx"), F.col("pose.body_center.y").alias("cy"))
+    own = materialize(narrow.groupBy(*KEYS, "chunk").applyInPandas(_chunk_means, rows))
+    state = [c for c in own.columns if c not in (*KEYS, "chunk", "video_frame", "rn", "fps")]
+    ends = own.groupBy(*KEYS, "chunk").agg(F.max_by(F.struct(*state), "rn").alias("_end")).select(*KEYS, "chunk", "_end.*")
+    carried = ends.groupBy(*KEYS).applyInPandas(
+        _carry, T.StructType(keys + doubles([c for n in SERIES for c in (f"_m{n}", f"_c{n}")])))
+
+    def blended(name: str) -> F.Column:
+        mean, before = F.nanvl(name, F.lit(None)), F.nanvl(f"_m{name}", F.lit(None))
+        share = 1 / (1 + F.exp(F.col(f"_w{name}") - F.col(f"_c{name}") - F.col(f"_d{name[3:]}")))
+        return F.when(before.isNull(), mean).when(mean.isNull(), before).otherwise(mean + (before - mean) * share)
+
+    return own.join(carried, [*KEYS, "chunk"]).select(*KEYS, "video_frame", *[blended(n).alias(n) for n in SERIES])

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ethospark.functions.geometry import sqdist
+from ethospark.functions.geometry import dist, sqdist
 from ethospark.operators import features_pair as FP
 from ethospark.operators import features_single as FS
 from ethospark.plans.context import Job
@@ -158,14 +158,20 @@ def approx_speed_quantiles(spark, folder, accuracy: int = 10000):
         "lab_id", "q", "n", F.col("_q")[F.col("_i")].alias("speed_q"))
 
 
+def single_features(job: Job, tracks: DataFrame) -> tuple[DataFrame, list[str]]:
+    """All features of single tracks as floats, and their names: distances, windows, exponential means."""
+    distances = FS.within_distances(job.universe)
+    keys = [*PAIR_OUT, "body_parts_tracked", "lab_id"]
+    rows = FS.single_window_features(tracks, job.rates, job.chunk_rows).select(
+        *keys, *[v.cast("float").alias(k) for k, v in distances.items()], *[_f(c) for c in FS.SINGLE_FEATURES])
+    means = FS.exponential_means(tracks, job.rates, job.chunk_rows).select(*PAIR_OUT, *[_f(c) for c in FS.SERIES])
+    return rows.join(means, PAIR_OUT, "left"), [*distances, *FS.SINGLE_FEATURES, *FS.SERIES]
+
+
 def single_feature_table(spark, folder):
-    """Every single-subject feature as one float column per name, with exponential means."""
-    j = Job(spark, folder)
-    df = FS.single_window_features(j.single, j.rates, j.chunk_rows)
-    ewm = FS.exponential_means(j.single, j.rates, j.chunk_rows)
-    keys = ["video_id", "agent_id", "target_id", "video_frame"]
-    out = df.select(*keys, "body_parts_tracked", "lab_id", *[_f(c) for c in FS.SINGLE_FEATURES])
-    return out.join(ewm.select(*keys, *[_f(c) for c in ewm.columns if c not in keys]), keys, "left")
+    """Every single-subject feature as one float column per name; NULL for parts a layout lacks."""
+    job = Job(spark, folder)
+    return single_features(job, job.single)[0]
 
 
 # ------------------------------------------------------------------- pair
@@ -238,10 +244,21 @@ def speed_correlation(spark, folder):
     return _long(df, PAIR_OUT, "n", FP.CORRELATION_WINDOWS, {"sp_cor": "sp_cor{n}"})
 
 
+def pair_features(job: Job, tracks: DataFrame) -> tuple[DataFrame, list[str]]:
+    """All features of pair tracks as floats, and their names: distances, bands and windows."""
+    own = FP.cross_distances(job.universe)
+    if "body_center" in job.universe:
+        own |= FP.proximity_bands(dist(F.col("a.body_center"), F.col("b.body_center")))
+    rows = FP.pair_window_features(tracks, job.rates, job.chunk_rows).select(
+        *PAIR_OUT, "body_parts_tracked", "lab_id", *[v.cast("float").alias(k) for k, v in own.items()],
+        *[_f(c) for c in FP.PAIR_FEATURES])
+    return rows, [*own, *FP.PAIR_FEATURES]
+
+
 def pair_feature_table(spark, folder):
-    j = Job(spark, folder)
-    df = FP.pair_window_features(j.pair, j.rates, j.chunk_rows)
-    return df.select(*PAIR_OUT, "body_parts_tracked", "lab_id", *[_f(c) for c in FP.PAIR_FEATURES])
+    """Every pair feature as one float column per name; NULL for parts a layout lacks."""
+    job = Job(spark, folder)
+    return pair_features(job, job.pair)[0]
 
 
 def rolling_custom_aggregate(spark, folder, func=np.nanmedian, n: int = 30):

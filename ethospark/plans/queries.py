@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ethospark.functions.geometry import dist
-from ethospark.operators import catalog, evaluation, intervals, keypoints, labels, pose, scores, tracks
+from ethospark.operators import catalog, evaluation, features_pair, intervals, keypoints, labels, pose, scores, tracks
 from ethospark.operators.catalog import distinct_videos
 from ethospark.operators.keypoints import valid_xy
 from ethospark.operators.sequence import materialize
@@ -322,11 +322,8 @@ def band_of(d: F.Column) -> F.Column:
 
 def proximity_bands(spark: SparkSession, folder: str) -> DataFrame:
     p = centre_distance(Job(spark, folder).pair)
-    d = F.col("_d")
-    one = lambda c: F.when(c, F.lit(1.0)).otherwise(F.lit(0.0)).cast("float")
     return p.select(*TRACK_KEY, "video_frame",
-                    one(d < 5).alias("v_cls"), one((d >= 5) & (d < 15)).alias("cls"),
-                    one((d >= 15) & (d < 30)).alias("med"), one(d >= 30).alias("far"))
+                    *[v.cast("float").alias(k) for k, v in features_pair.proximity_bands(F.col("_d")).items()])
 
 
 def proximity_episodes_frames(videos: DataFrame, keypoints_df: DataFrame) -> DataFrame:
@@ -347,7 +344,11 @@ def proximity_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def proximity_time_budget(spark: SparkSession, folder: str) -> DataFrame:
-    p = centre_distance(Job(spark, folder).pair).withColumn("band", band_of(F.col("_d")))
+    """Frames per band of every pair track; frames of mice without a body centre are unknown."""
+    job = Job(spark, folder)
+    distance = (dist(F.col("a.body_center"), F.col("b.body_center")) if "body_center" in job.universe
+                else F.lit(None).cast("double"))
+    p = job.pair.withColumn("band", band_of(distance))
     cnt = lambda name: F.count(F.when(F.col("band") == name, 1)).alias(f"n_{name}")
     return p.groupBy(*TRACK_KEY).agg(
         F.count(F.lit(1)).alias("n_frames"), cnt("v_cls"), cnt("cls"), cnt("med"), cnt("far"),

@@ -2,6 +2,7 @@
 
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +87,26 @@ def test_speed_states_and_changes_match_brute_force(spark):
     assert [r.trans_20 for r in got] == [None] * len(xs)  # the track is shorter than the window
     long_df = track_rows(spark, xs * 3, fps=30.0)
     assert FS.single_window_features(long_df, [30.0]).filter("trans_20 IS NOT NULL").count() == len(xs) * 3
+
+
+@pytest.mark.parametrize("chunk_rows", [7, 50, 1 << 17])
+def test_exponential_mean_is_exact_over_gaps_longer_than_chunks(spark, chunk_rows):
+    xs = [None] * 9 + [float(i * i % 17) for i in range(60)] + [None] * 160 + [3.0, 4.0] + [None] * 20
+    got = FS.exponential_means(track_rows(spark, xs, fps=30.0), [30.0], chunk_rows).orderBy("video_frame").collect()
+    want = pd.Series(xs, dtype="float64").ewm(span=30).mean()
+    assert all(close(r.x_e30, None if math.isnan(w) else w, 1e-12) for r, w in zip(got, want))
+    assert got[228].x_e30 == pytest.approx(got[68].x_e30)
+
+
+def test_part_distances_and_bands(spark):
+    point = lambda x, y: F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"))
+    pose = F.struct(point(0.0, 0.0).alias("nose"), point(3.0, 4.0).alias("tail_base"),
+                    F.lit(None).cast("struct<x:double,y:double>").alias("neck"))
+    row = spark.range(1).select(pose.alias("pose"), pose.alias("a"), pose.alias("b"))
+    parts = ["nose", "tail_base", "neck"]
+    single = row.select(*[v.alias(k) for k, v in FS.within_distances(parts).items()]).first().asDict()
+    assert single == {"d2_nose_tail_base": 25.0, "d2_nose_neck": None, "d2_tail_base_neck": None}
+    pair = row.select(*[v.alias(k) for k, v in FP.cross_distances(parts).items()]).first().asDict()
+    assert len(pair) == 9 and pair["d2_tail_base_to_nose"] == 25.0 and pair["d2_neck_to_neck"] is None
+    bands = [spark.range(1).select(*[v.alias(k) for k, v in FP.proximity_bands(F.lit(d)).items()]).first() for d in (4.9, 5.0, 15.0, 30.0)]
+    assert [list(b).index(1.0) for b in bands] == [0, 1, 2, 3]
