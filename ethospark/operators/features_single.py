@@ -167,7 +167,7 @@ def _branch(df: DataFrame, fps: float, chunk_rows: int) -> DataFrame:
     cols5 = ["*"]
     for n in SPEED_WINDOWS:
         tw = trailing(w, s(n))
-        ok = F.col("n_frames") >= F.lit(s(n))
+        ok = (F.col("n_frames") >= s(n)) & (F.col("rn") + 1 >= max(1, s(n) // 5))
         for k in range(len(STATE_CUTS) + 1):
             ind = F.coalesce((F.col("_state") == k).cast("double"), F.lit(0.0))
             cols5.append(F.when(ok, F.avg(ind).over(tw)).alias(f"s{k}_{n}"))

@@ -19,15 +19,16 @@ class Job:
     """Lazily built DataFrames shared by the jobs of one input folder.
 
     Nothing here runs until an action; properties only avoid rebuilding the
-    same logical plans (and the catalog-sized collects) twice.
+    same logical plans (and the catalog-sized collects) twice.  With
+    ``with_study`` the videos of the second study belong to the input.
     """
 
     def __init__(self, spark: SparkSession, folder: str, chunk_rows: int = CHUNK_ROWS,
-                 frame_block: int = FRAME_BLOCK):
+                 frame_block: int = FRAME_BLOCK, with_study: bool = False):
         self.spark = spark
         self.folder = folder
         checkpoint_dir(spark)
-        self.t = Tables(spark, folder)
+        self.t = Tables(spark, folder, with_study)
         self.chunk_rows = chunk_rows
         self.frame_block = frame_block
 

@@ -90,19 +90,25 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan ``{folder}/{name}.parquet`` with the table's fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+#: Tables that the second study has too, under the same name after ``study_``.
+STUDIED = ("videos", "keypoints", "annotations", "annotation_files")
+
+
+def read_table(spark: SparkSession, folder: str, name: str, with_study: bool = False) -> DataFrame:
+    """Scan ``{folder}/{name}.parquet``, and its ``study_`` namesake if asked, with the table's fixed schema."""
+    names = [name, f"study_{name}"] if with_study and name in STUDIED else [name]
+    return spark.read.schema(SCHEMAS[name]).parquet(*[table_path(folder, n) for n in names])
 
 
 class Tables:
-    """Lazy accessors for the input tables of one folder."""
+    """Lazy accessors for the input tables of one folder, with or without the second study."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, with_study: bool = False):
         self.spark = spark
         self.folder = folder
+        self.with_study = with_study
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.folder, name)
+            return read_table(self.spark, self.folder, name, self.with_study)
         raise AttributeError(name)
