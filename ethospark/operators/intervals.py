@@ -12,8 +12,12 @@ order comes from blocked indexing and windows from halo chunks
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ethospark.operators.sequence import (CHUNK_ROWS, FRAME_BLOCK, chunk_window, index_rows, materialize,
                                           own_rows, prefix_max_before, with_halo)
@@ -56,20 +60,37 @@ def run_length_intervals(decided: DataFrame, value: str = "action", keys: list[s
     return runs.filter(F.col(value).isNotNull() & F.col("stop_frame").isNotNull())
 
 
-def greedy_overlap_removal(intervals: DataFrame, keys: list[str] = TRACK_KEY,
-                           frame_block: int = FRAME_BLOCK, observation: Observation | None = None,
-                           value: str = "action") -> DataFrame:
-    """Visit a track's intervals by (start, stop, action); keep those starting at or
+def _fold_chains(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark which of a chain's sorted intervals stay; only the last kept one is held in memory."""
+    chain, last = None, None
+    for part in parts:
+        kept, before = [], []
+        for *key, start, stop, value in zip(*[c.to_pylist() for c in part.columns]):
+            if key != chain:
+                chain, last = key, None
+            before.append(last)
+            kept.append(start >= (last["stop_frame"] if last else 0))
+            if kept[-1]:
+                last = {"start_frame": start, "stop_frame": stop, "value": value}
+        cause = pa.struct([("start_frame", pa.int32()), ("stop_frame", pa.int32()), ("value", pa.string())])
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(kept, pa.bool_()), pa.array(before, cause)],
+                                         [*part.schema.names, "kept", "last_kept"])
+
+
+def mark_overlaps(intervals: DataFrame, keys: list[str] = TRACK_KEY, frame_block: int = FRAME_BLOCK,
+                  value: str = "action") -> DataFrame:
+    """Visit a track's intervals by (start, stop, action); ``kept`` are those starting at or
     after the last kept stop (0 before any).  Touching intervals stay.
 
+    ``last_kept`` is the kept interval of the same overlap chain that came before, if any.
+
     The fold is sequential only inside an overlap chain: wherever the max stop
     of all earlier intervals is at or before an interval's start, no earlier
     choice can affect it or anything after it.  Chains are found with a
-    blocked prefix max, and each chain (a handful of overlapping intervals) is
-    folded with ``aggregate`` over its sorted members.
+    blocked prefix max; each is sorted by Spark and read once.
     """
     order = ["start_frame", "stop_frame", value]
-    iv = materialize(intervals.select(*keys, value, "start_frame", "stop_frame"))
+    iv = materialize(intervals.select(*keys, *order))
     block = F.floor(F.col("start_frame") / F.lit(frame_block))
     iv = materialize(prefix_max_before(iv, keys, order, block, "stop_frame", "_reach"))
     iv = iv.withColumn("_new", F.col("_reach").isNull() | (F.col("_reach") <= F.col("start_frame")))
@@ -78,22 +99,24 @@ def greedy_overlap_removal(intervals: DataFrame, keys: list[str] = TRACK_KEY,
     head_of = prefix_max_before(
         iv.withColumn("_h", F.when(F.col("_new"), F.col("_pos"))), keys, ["_pos"],
         F.floor(F.col("_pos") / F.lit(frame_block)), "_h", "_h_before")
-    head_of = head_of.withColumn("_head", F.coalesce(F.col("_h"), F.col("_h_before")))
-    struct_t = "struct<start_frame:int,stop_frame:int,{v}:string>".format(v=value)
-    chains = (head_of.groupBy(*keys, "_head")
-              .agg(F.array_sort(F.collect_list(F.struct("start_frame", "stop_frame", value))).alias("_m")))
-    init = F.struct(F.lit(0).alias("last"), F.array().cast(f"array<{struct_t}>").alias("kept"))
-    folded = chains.select(*keys, F.aggregate(
-        "_m", init,
-        lambda acc, x: F.when(x["start_frame"] >= acc["last"],
-                              F.struct(x["stop_frame"].alias("last"),
-                                       F.concat(acc["kept"], F.array(x)).alias("kept")))
-        .otherwise(acc))["kept"].alias("_kept"), F.size("_m").alias("_n"))
+    chains = (head_of.select(*keys, F.coalesce("_h", "_h_before").alias("_head"), *order)
+              .repartition(*keys, "_head").sortWithinPartitions(*keys, "_head", *order))
+    schema = T.StructType(list(chains.schema.fields)).add("kept", "boolean").add(
+        "last_kept", T.StructType().add("start_frame", "integer").add("stop_frame", "integer").add("value", "string"))
+    return chains.mapInArrow(_fold_chains, schema).drop("_head")
+
+
+def greedy_overlap_removal(intervals: DataFrame, keys: list[str] = TRACK_KEY,
+                           frame_block: int = FRAME_BLOCK, observation: Observation | None = None,
+                           value: str = "action") -> DataFrame:
+    """The intervals that :func:`mark_overlaps` keeps, so that those of a track never overlap.
+
+    With an ``observation`` the others are counted as ``dropped_overlapping``.
+    """
+    marked = mark_overlaps(intervals, keys, frame_block, value)
     if observation is not None:
-        folded = folded.observe(observation, F.sum(F.col("_n") - F.size("_kept")).alias("dropped_overlapping"))
-    return (folded.select(*keys, F.explode("_kept").alias("_i"))
-            .select(*keys, F.col(f"_i.{value}").alias(value), F.col("_i.start_frame").alias("start_frame"),
-                    F.col("_i.stop_frame").alias("stop_frame")))
+        marked = marked.observe(observation, F.count(F.when(~F.col("kept"), 1)).alias("dropped_overlapping"))
+    return marked.filter("kept").select(*keys, value, "start_frame", "stop_frame")
 
 
 def fallback_tiling(extents: DataFrame, vocabulary: DataFrame) -> DataFrame:

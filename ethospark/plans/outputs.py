@@ -16,6 +16,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_dir(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def write_counts(spark: SparkSession, path: str, counts: dict[str, int]) -> None:
+    """Write a job's row counts, such as those of dropped rows, as JSON beside its results."""
+    spark.createDataFrame(list(counts.items()), "name string, n_rows long").write.mode("overwrite").json(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the written table (schema kept even when empty)."""
     writer = df.write.mode("overwrite")

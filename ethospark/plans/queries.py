@@ -7,7 +7,6 @@ under ``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
-import logging
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,11 +19,10 @@ from ethospark.operators.catalog import distinct_videos
 from ethospark.operators.keypoints import valid_xy
 from ethospark.operators.sequence import materialize
 from ethospark.plans.context import Job
-from ethospark.plans.outputs import run_folder
+from ethospark.plans.outputs import run_folder, write_counts, write_table
 from ethospark.sources import ingest
 from ethospark.sources.tables import Tables
 
-log = logging.getLogger(__name__)
 TRACK_KEY = tracks.TRACK_KEY
 
 
@@ -142,8 +140,17 @@ def annotated_videos(spark: SparkSession, folder: str) -> DataFrame:
     return labels.annotated_videos(t.videos, t.annotation_files, t.annotations)
 
 
-def valid_ground_truth_intervals(spark: SparkSession, folder: str) -> DataFrame:
-    return labels.valid_ground_truth_intervals(Tables(spark, folder).annotations)
+def _written_with_counts(rows: DataFrame, observation: Observation, out_dir: str) -> DataFrame:
+    """Write intervals and, beside them, the row counts observed on the way."""
+    written = write_table(rows, os.path.join(out_dir, "intervals"))
+    write_counts(rows.sparkSession, os.path.join(out_dir, "counts"), observation.get)
+    return written
+
+
+def valid_ground_truth_intervals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    dropped = Observation()
+    valid = labels.valid_ground_truth_intervals(Tables(spark, folder).annotations, dropped)
+    return _written_with_counts(valid, dropped, out_dir or run_folder(spark, "valid_ground_truth_intervals"))
 
 
 def build_ground_truth(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -165,10 +172,11 @@ def annotated_bout_summary(spark: SparkSession, folder: str) -> DataFrame:
     return labels.annotated_bout_summary(t.annotations, t.annotation_files)
 
 
-def greedy_overlap_removal(spark: SparkSession, folder: str) -> DataFrame:
-    obs = Observation("greedy_overlap_removal")
+def greedy_overlap_removal(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    dropped = Observation()
     valid = labels.valid_ground_truth_intervals(Tables(spark, folder).annotations)
-    return intervals.greedy_overlap_removal(valid, observation=obs)
+    kept = intervals.greedy_overlap_removal(valid, observation=dropped)
+    return _written_with_counts(kept, dropped, out_dir or run_folder(spark, "greedy_overlap_removal"))
 
 
 def frame_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,14 +236,6 @@ def interval_decoding_f1(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.interval_decoding_f1(j.labels, j.decoded("train"), scored, j.videos)
 
 
-def score_arrivals_hourly_batch(frame_scores: DataFrame) -> DataFrame:
-    """Rows per video and arrival hour (batch form of the streaming monitor)."""
-    rows = frame_scores.distinct()
-    return (rows.groupBy("video_id", F.date_trunc("hour", "scored_at").cast("timestamp_ntz").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("probability").isNull(), 1)).alias("n_failed"),
-                 F.min("video_frame").alias("first_frame"), F.max("video_frame").alias("last_frame")))
-
-
 # ---------------------------------------------------------------- decoding
 INTERVAL_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()), T.StructField("video_id", T.LongType()),
@@ -281,7 +281,7 @@ def decode_and_export_intervals(spark: SparkSession, folder: str, out_dir: str |
     rows = repair_and_tile(spark, decoded, j.videos, j.extents, report)
     out_dir = out_dir or run_folder(spark, "decode_and_export_intervals")
     written = write_intervals_csv(spark, rows, os.path.join(out_dir, "intervals_csv"))
-    log.info("dropped invalid: %s, dropped overlapping: %s", report["validity"].get, overlap.get)
+    write_counts(spark, os.path.join(out_dir, "counts"), report["validity"].get | overlap.get)
     return written
 
 
