@@ -71,7 +71,7 @@ def _multipliers() -> np.ndarray:
 
 
 def signatures(docs: DataFrame, key: str, text: str, words: int, prefix: int) -> DataFrame:
-    """Per text: number of shingles, hash of the set, tree nodes and a byte of each min-hash."""
+    """Per text: its hash, number of shingles, hash of the set, tree nodes and a byte of each min-hash."""
     multipliers = _multipliers()
 
     @F.arrow_udf("size int, set_hash long, nodes array<long>, signature binary")
@@ -107,13 +107,14 @@ def signatures(docs: DataFrame, key: str, text: str, words: int, prefix: int) ->
              pa.Array.from_buffers(pa.binary(), n, [None, ends.buffers()[1], raw])],
             ["size", "set_hash", "nodes", "signature"])
 
-    return docs.select(F.col(key).alias("id"), sign(F.coalesce(F.col(text), F.lit(""))).alias("s")).select("id", "s.*")
+    signed = sign(F.coalesce(F.col(text), F.lit(""))).alias("s")
+    return docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), signed).select("id", "text_hash", "s.*")
 
 
 def _alike(parts: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """One edge per member that connects sets of a tree node whose signatures agree in a share of ``least``."""
     for table, _ in whole_runs(parts, ["node", "first", "second"]):
-        ids = table["id"].to_numpy()
+        ids = table["set"].to_numpy()
         width = len(table["signature"][0].as_py())
         marks = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, width)
         run = np.cumsum(np.append(0, np.any([np.diff(table[k].to_numpy()) != 0 for k in ("node", "first", "second")], 0)))
@@ -139,7 +140,7 @@ def _links(parts: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.Rec
     that it is connected with.
     """
     for table, bounds in whole_runs(parts, ["root", "first", "second"]):
-        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
+        ids, copies = table["set"].to_numpy(), table["copies"].to_numpy()
         blocks, same = table["block"].to_numpy(), table["first"].to_numpy() == table["second"].to_numpy()
         shingles = table["shingles"].combine_chunks()
         values = shingles.flatten().to_numpy()
@@ -153,7 +154,7 @@ def _links(parts: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.Rec
             while last is None or (label != last).any():
                 last, label = label, np.where(linked, label, np.iinfo(np.int64).max).min(1)
             least[a:b] = label
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(least)], ["id", "links", "least"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(least)], ["set", "links", "least"])
 
 
 def similar(values: np.ndarray, sizes: np.ndarray, threshold: float, columns: int = 4096) -> np.ndarray:
@@ -180,24 +181,30 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     """Per row of ``docs``: ``key``, ``class_id`` (the least key of its class) and ``links``.
 
     ``links`` counts the other rows whose text is linked to it, copies
-    included. Null texts and texts without a word are alone. Other columns are
-    ignored; an empty table gives an empty result.
+    included. Null texts and texts without a word are alone. Rows with a
+    repeated or null key are compared like all others; a class without any key
+    has a null ``class_id``. Other columns are ignored; an empty table gives an
+    empty result.
     """
     signed = stored(signatures(docs, key, text, words, prefix_length(threshold)))
     sets = stored(signed.filter("size > 0").groupBy("set_hash", "size")
-                  .agg(F.min(F.struct("id", "nodes", "signature")).alias("r"), F.count("*").alias("copies"))
-                  .select("set_hash", "size", "copies", "r.*"))
+                  .agg(F.min("id").alias("least"), F.count("*").alias("copies"),
+                       F.min(F.struct("id", "text_hash", "nodes", "signature")).alias("r"))
+                  .select(F.monotonically_increasing_id().alias("set"), "set_hash", "size", "copies", "least", "r.*"))
 
-    nodes = in_block_pairs(sets.select("id", F.explode("nodes").alias("node")), "node", "id", block)
-    nodes = nodes.join(sets.select("id", "signature"), "id")
+    nodes = in_block_pairs(sets.select("set", F.explode("nodes").alias("node")), "node", "set", block)
+    nodes = nodes.join(sets.select("set", "signature"), "set")
     nodes = nodes.repartition("node", "first", "second").sortWithinPartitions("node", "first", "second")
     spread = (threshold * (1 - threshold) / (TREES * DEPTH)) ** 0.5
     least = threshold - 4 * spread
     near = nodes.mapInArrow(lambda parts: _alike(parts, least), "a long, b long")
     families = components(near)
 
-    members = families.union(families.select("root", "root").distinct()).join(sets.select("id", "copies"), F.col("node") == F.col("id"))
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("_text")).join(members.select("id", "root", "copies"), "id")
+    members = (families.union(families.select("root", "root").distinct()).withColumnRenamed("node", "set")
+               .join(sets.select("set", "id", "text_hash", "copies"), "set"))
+    body = docs.select(F.col(key).alias("_id"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
+    texts = (body.join(members, (F.col("_hash") == F.col("text_hash")) & F.col("_id").eqNullSafe(F.col("id")))
+             .dropDuplicates(["set"]))
 
     @F.arrow_udf("array<long>")
     def shingle(column: pa.Array) -> pa.Array:
@@ -205,16 +212,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         ends = np.append(0, np.cumsum(np.concatenate([c for _, c in found]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([s for s, _ in found]).astype(np.int64)))
 
-    pairs = in_block_pairs(texts.select("id", "root", "copies", shingle("_text").alias("shingles")), "root", "id", block)
-    links = stored(pairs.mapInArrow(lambda parts: _links(parts, threshold), "id long, links long, least long"))
-    classes = components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
+    pairs = in_block_pairs(texts.select("set", "root", "copies", shingle("_text").alias("shingles")), "root", "set", block)
+    links = stored(pairs.mapInArrow(lambda parts: _links(parts, threshold), "set long, links long, least long"))
+    classes = components(links.select(F.col("set").alias("a"), F.col("least").alias("b")))
 
-    totals = links.groupBy("id").agg(F.sum("links").alias("links"))
-    placed = (sets.join(totals, "id", "left").join(classes, F.col("id") == F.col("node"), "left")
-              .select("set_hash", "size", F.coalesce("root", "id").alias("class_id"),
-                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
+    totals = links.groupBy("set").agg(F.sum("links").alias("links"))
+    joined = (sets.select("set", "set_hash", "size", "copies", "least").join(totals, "set", "left")
+              .join(classes.withColumnRenamed("node", "set"), "set", "left").withColumn("root", F.coalesce("root", "set")))
+    first = joined.groupBy("root").agg(F.min("least").alias("class_id"))
+    placed = joined.join(first, "root").select(
+        "set_hash", "size", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
     return (signed.select("id", "set_hash", "size").join(placed, ["set_hash", "size"], "left")
-            .select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id"),
+            .select(F.col("id").alias(key), F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
                     F.coalesce("links", F.lit(0)).alias("links")))
 
 

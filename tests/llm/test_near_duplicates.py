@@ -43,6 +43,13 @@ def test_classes_equal_brute_force(docs_table, block):
     assert found == brute_force(rows)
 
 
+def test_repeated_and_null_keys(docs_table):
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "vw")
+    rows = [(1, one), (1, one), (2, one + " end"), (3, one), (3, two), (4, two + " end"), (None, two), (None, "alone"), (5, "q"), (5, "r")]
+    found = sorted((r.doc_id or 0, r.class_id or 0, r.links) for r in near_duplicates(docs_table(rows)).collect())
+    assert found == [(0, 0, 0), (0, 3, 2), (1, 1, 3), (1, 1, 3), (2, 1, 3), (3, 1, 3), (3, 3, 2), (4, 3, 2), (5, 5, 0), (5, 5, 0)]
+
+
 def test_empty_table(docs_table):
     assert near_duplicates(docs_table([])).collect() == []
 
