@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ethospark.operators.catalog import clean_catalog
 from ethospark.operators.keypoints import KEY as KEYPOINT_KEY
 from ethospark.operators.keypoints import clean_keypoints
-from ethospark.sources.tables import VIDEOS
+from ethospark.operators.sequence import FRAME_BLOCK
+from ethospark.sources.tables import KEYPOINTS, VIDEOS
 
 CATALOG_COLS = ["video_id", "lab_id", "split", "n_mice", "frames_per_second", "pix_per_cm_approx",
                 "body_parts_tracked", "parts", "behaviors", "eligible"]
@@ -53,12 +54,16 @@ def split_keypoint_conflicts(keypoints: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def ingest_keypoints(spark: SparkSession, keypoints: DataFrame, out_dir: str) -> DataFrame:
-    """Write clean keypoints partitioned by video_id, plus the conflict quarantine."""
+    """Write clean keypoints partitioned by video_id, plus the conflict quarantine.
+
+    Rows are dealt out by video and block of frames, so several tasks write a long recording.
+    """
     clean, quarantine = split_keypoint_conflicts(keypoints)
     quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "keypoints_quarantine"))
-    (clean.repartition("video_id").write.mode("overwrite").partitionBy("video_id")
+    block = F.floor(F.col("video_frame") / FRAME_BLOCK)
+    (clean.repartition("video_id", block).write.mode("overwrite").partitionBy("video_id")
      .parquet(os.path.join(out_dir, "keypoints")))
-    return spark.read.parquet(os.path.join(out_dir, "keypoints")).select(*KEYPOINT_COLS)
+    return spark.read.schema(KEYPOINTS).parquet(os.path.join(out_dir, "keypoints")).select(*KEYPOINT_COLS)
 
 
 def ingest_annotations(spark: SparkSession, annotations: DataFrame, annotation_files: DataFrame,

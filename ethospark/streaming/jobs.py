@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ethospark.operators import intervals, scores
-from ethospark.operators.keypoints import KEY as KEYPOINT_KEY
 from ethospark.operators.keypoints import clean_keypoints
-from ethospark.sources.ingest import KEYPOINT_COLS, split_keypoint_conflicts
+from ethospark.sources.ingest import KEYPOINT_COLS, ingest_keypoints
 from ethospark.sources.tables import FRAME_SCORES, KEYPOINTS
 from ethospark.streaming import landing
 
@@ -50,16 +49,13 @@ def keypoint_ingest(spark: SparkSession, source: str, root: str, files_per_batch
                        max_batches=max_batches)
 
 
-def keypoint_table(spark: SparkSession, root: str) -> DataFrame:
-    """The clean keypoint table: one row per key; conflicting keys are left out."""
-    rows = landing.landed(spark, Layout(root).landing, KEYPOINTS).drop("batch_id")
-    clean, _ = split_keypoint_conflicts(rows)
-    return clean
+def publish_keypoints(spark: SparkSession, root: str) -> DataFrame:
+    """Write what has landed as the clean keypoint table and its quarantine; return the clean table.
 
-
-def keypoint_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    rows = landing.landed(spark, Layout(root).landing, KEYPOINTS).drop("batch_id")
-    return split_keypoint_conflicts(rows)[1]
+    A key whose rows disagree is quarantined whole, whichever batches they came in.
+    """
+    lay = Layout(root)
+    return ingest_keypoints(spark, landing.landed(spark, lay.landing, KEYPOINTS).drop("batch_id"), lay.output)
 
 
 # ---------------------------------------------------------------- scores
@@ -107,9 +103,15 @@ HOURLY_SCHEMA = T.StructType([
 HOUR_SCHEMA = T.StructType(HOURLY_SCHEMA.fields[:2])
 
 
+def hour_of(time: str) -> Column:
+    """Start of the hour of a time without zone, whatever the session's zone."""
+    parts = [F.year(time), F.month(time), F.dayofmonth(time), F.hour(time)]
+    return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
+
+
 def hourly_counts(rows: DataFrame) -> DataFrame:
     """Distinct score rows per video and arrival hour (no time-zone shift)."""
-    return (rows.distinct().withColumn("hour", F.date_trunc("hour", "scored_at").cast("timestamp_ntz"))
+    return (rows.distinct().withColumn("hour", hour_of("scored_at"))
             .groupBy("video_id", "hour")
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("probability").isNull(), 1)).alias("n_failed"),
                  F.min("video_frame").alias("first_frame"), F.max("video_frame").alias("last_frame")))
@@ -122,9 +124,9 @@ def score_arrivals(spark: SparkSession, source: str, root: str, files_per_batch:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = landing.land(batch, batch_id, lay.landing, SCORE_COLS)
-        touched = fresh.withColumn("hour", F.date_trunc("hour", "scored_at").cast("timestamp_ntz"))
+        touched = fresh.withColumn("hour", hour_of("scored_at"))
         all_rows = (landing.landed(spark, lay.landing, FRAME_SCORES).drop("batch_id")
-                    .withColumn("hour", F.date_trunc("hour", "scored_at").cast("timestamp_ntz")))
+                    .withColumn("hour", hour_of("scored_at")))
         landing.refresh(spark, batch_id, touched, all_rows, ["video_id", "hour"],
                         lambda r: hourly_counts(r.drop("hour")), lay.output)
 
