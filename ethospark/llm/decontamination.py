@@ -1,10 +1,11 @@
 """Find benchmark items in training texts, also when they were edited.
 
-Short word n-grams of the test items are looked up in every text. Only the
-rarer half of an item's n-grams, by their count over the whole corpus, serve as
-seeds, so common phrases start nothing. Around each seed the item is aligned
-with the text by Smith-Waterman over words; the score tells copies with
-replaced, added or dropped words from chance.
+All short word n-grams of the test items are seeds and looked up in every text.
+Where enough seeds of an item lie near each other, the item is aligned with the
+text by Smith-Waterman over words; the score tells copies with replaced, added
+or dropped words from chance. How many seeds are enough follows from the score
+wanted: each edit breaks a bounded number of them, so no copy is passed over,
+while a common phrase alone starts nothing in a longer item.
 
 Test items are a query set: they are taken in blocks of bounded size, and each
 block is held against all texts.
@@ -12,7 +13,6 @@ block is held against all texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -74,17 +74,6 @@ class Items:
         found = self.seeds[np.minimum(at, len(self.seeds) - 1)] == grams[maybe]
         return first[maybe[found]], at[found]
 
-    def rarer_half(self, counts: dict[int, int]) -> Items:
-        """Keep each item's seeds that are no more frequent than its median seed."""
-        number = np.array([counts.get(int(s), 0) for s in self.seeds.view(np.int64)])
-        order = np.lexsort((number, self.item))
-        sizes = np.bincount(self.item, minlength=len(self.lengths))
-        median = np.zeros(len(self.lengths), np.int64)
-        some = sizes > 0
-        median[some] = number[order][(np.cumsum(sizes) - sizes + (sizes - 1) // 2)[some]]
-        rare = number <= median[self.item]
-        return Items(self.words, self.lengths, self.seeds[rare], self.item[rare], self.place[rare])
-
 
 def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment of each item with its window: score, and the word where it ends.
@@ -106,28 +95,49 @@ def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
+def _places(items: Items, at: np.ndarray, rows: np.ndarray, seed: np.ndarray,
+            least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, item and first word of the places where seeds leave room for a copy.
+
+    A copy of ``n`` words that scores ``least`` has at most ``(1 - least) * n``
+    edits. They shift its seeds against each other by no more than that, and
+    leave at least ``(2 * least - 1) * n - 2`` of them whole.
+    """
+    item = items.item[seed]
+    margin = np.maximum(items.lengths // 4, 2)
+    # Seeds of one copy start near each other; one place covers them.
+    found, hits = np.unique(np.stack([rows[at], item, (at - items.place[seed]) // margin[item]], 1), axis=0,
+                            return_counts=True)
+    row, item, place = found.T
+    reach = -(-_edits(items.lengths[item], least) // margin[item])
+    room = int(place.max(initial=0) - place.min(initial=0) + 2 * reach.max(initial=0) + 1)
+    key = (row * len(items.lengths) + item) * room + place
+    upto = np.append(0, np.cumsum(hits))
+    near = upto[np.searchsorted(key, key + reach, "right")] - upto[np.searchsorted(key, key - reach)]
+    enough = near >= (2 * least - 1) * items.lengths[item] - 2 - 1e-6
+    return row[enough], item[enough], (place * margin[item])[enough]
+
+
+def _edits(lengths: np.ndarray, least: float) -> np.ndarray:
+    """The most edits in a copy that still scores ``least``."""
+    return np.floor((1 - least) * lengths + 1e-6).astype(np.int64)
+
+
 def _search(items: Items, data: np.ndarray, offsets: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
     """Row, item, similarity and last word of the items found in a run of texts."""
     hashes, rows = plain_words(data, offsets)
     at, seed = items.hits(hashes, rows)
     repeats = np.searchsorted(items.seeds, items.seeds[seed], "right") - seed
     seed = np.repeat(seed, repeats) + np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
-    at = np.repeat(at, repeats)
-    item = items.item[seed]
-    margin = np.maximum(items.lengths[item] // 4, 2)
-    # Seeds of one copy start windows near each other; one window covers them.
-    place = (at - items.place[seed]) // margin
-    pairs = np.unique(np.stack([rows[at], item, place], 1), axis=0)
-    row, item = pairs[:, 0], pairs[:, 1]
-    first = pairs[:, 2] * np.maximum(items.lengths[item] // 4, 2)
+    row, item, first = _places(items, np.repeat(at, repeats), rows, seed, least)
     texts = np.searchsorted(rows, np.arange(len(offsets)))
-    score, end = np.zeros(len(pairs)), np.zeros(len(pairs), np.int64)
+    score, end = np.zeros(len(row)), np.zeros(len(row), np.int64)
     by_length = np.argsort(items.lengths[item], kind="stable")
-    for cut in range(0, len(pairs), 512):
+    for cut in range(0, len(row), 512):
         pick = by_length[cut:cut + 512]
         length = int(items.lengths[item[pick]].max())
-        start = first[pick] - length // 4 - 2
-        span = start[:, None] + np.arange(length * 7 // 4 + 8)
+        start = first[pick] - _edits(items.lengths[item[pick]], least)
+        span = start[:, None] + np.arange(length + max(length // 4, 2) + 2 * int(_edits(length, least)))
         inside = (span >= texts[row[pick], None]) & (span < texts[row[pick] + 1, None])
         windows = np.where(inside, hashes[np.clip(span, 0, len(hashes) - 1)], NO_WORD)
         best, last = align(items.words[item[pick], :length], windows)
@@ -143,8 +153,9 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
 
     ``similarity`` is the alignment score over the item's length: 1 for a copy,
     less by about two words' worth per replaced word. Null or empty texts match
-    nothing, nor do items shorter than a seed (three words). Repeated items are
-    found once for each row.
+    nothing, nor do items shorter than a seed (three words). An item of up to ten
+    words needs three words in a row left whole. Repeated items are found once
+    for each row.
     """
     spark = docs.sparkSession
     items = items.select(F.col(item).alias("item"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
@@ -163,21 +174,10 @@ def _find_block(docs: DataFrame, rows: list, kind, least: float) -> DataFrame |
     if items is None or not len(items.seeds):
         return None
 
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(items.seeds), np.int64)
-        for part in parts:
-            for _, data, offsets in batches(part.column(0)):
-                total += np.bincount(items.hits(*plain_words(data, offsets))[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(items.seeds[seen].view(np.int64)), pa.array(total[seen])], ["seed", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n")).collect()
-    rare = items.rarer_half({seed: n for seed, n in counts})
-
     @F.arrow_udf("array<struct<place:int,similarity:double,last_word:long>>")
     def search(texts: pa.Array) -> pa.Array:
         found = [(row + r, i, s, e) for row, data, offsets in batches(texts)
-                 for r, i, s, e in [_search(rare, data, offsets, least)]]
+                 for r, i, s, e in [_search(items, data, offsets, least)]]
         row, item, score, end = (np.concatenate([f[k] for f in found]) for k in range(4))
         order = np.lexsort((end, -score, item, row))
         row, item, score, end = row[order], item[order], score[order], end[order]

@@ -25,6 +25,38 @@ def test_items_are_found_copied_and_edited(spark, docs_table):
     assert decontamination.find_items(docs_table([]), bench).count() == 0
 
 
+def alignment_score(item, text):
+    row, best = [0] * (len(text) + 1), 0
+    for word in item:
+        last, row = row, [0]
+        for k, other in enumerate(text):
+            row.append(max(0, last[k] + (1 if word == other else -1), last[k + 1] - 1, row[k] - 1))
+        best = max(best, *row)
+    return best / len(item)
+
+
+def test_no_edited_copy_is_passed_over(spark, docs_table):
+    rng = random.Random(8)
+    items = [[f"i{n}w{k}" for k in range(rng.randint(15, 60))] for n in range(300)]
+    copies = []
+    for n, item in enumerate(items):
+        copy = []
+        for k, word in enumerate(item):
+            edit = rng.random() < (0.1, 0.15, 0.2)[n % 3]
+            copy += [f"new{k}"] if edit and rng.random() < 0.5 else [word, f"new{k}"] if edit else [word]
+        copies.append(copy)
+    # A word after every third one, and a word after every second one up to the allowed score.
+    copies[0] = [w for k, word in enumerate(items[0]) for w in ([word, "new"] if k % 3 == 2 else [word])]
+    items[1] = items[1][:15]
+    copies[1] = [w for k, word in enumerate(items[1]) for w in ([word, "new"] if k % 2 and k < 12 else [word])]
+    expected = {n: alignment_score(i, c) for n, (i, c) in enumerate(zip(items, copies))}
+    bench = spark.createDataFrame([(n, " ".join(i)) for n, i in enumerate(items)], "item_id long, text string")
+    docs = docs_table([(n, " ".join(["before"] * 30 + c + ["after"] * 30)) for n, c in enumerate(copies)])
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_items(docs, bench).collect()}
+    assert found == {(n, n): s for n, s in expected.items() if s >= 0.6}
+    assert len(found) > 200
+
+
 def test_shards_are_equal_and_whole(docs_table):
     rng = random.Random(7)
     texts = ["é" * rng.randint(0, 400) + "\n" * rng.randint(0, 9) for _ in range(3000)] + ["same text"] * 1500 + [None] * 3
