@@ -13,6 +13,8 @@ filters share the tables; a narrow filter has zeros in the later ones.
 
 from __future__ import annotations
 
+import random
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +28,8 @@ from ethospark.llm.words import batches
 UNKNOWN = "und"
 WINDOW = 128
 PAD = 256
+# Fewer characters than this cannot be told from chance.
+TELLING = 40
 WIDTHS = (2, 3, 4)
 LETTER = np.zeros(PAD + 1, bool)
 LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -153,14 +157,34 @@ def predict(model: Detector, texts: pa.Array, block: int = 128) -> tuple[np.ndar
     return best, score
 
 
+def meaningless(parts: list[str], seed: int = 5) -> list[str]:
+    """Text in no language, as long as every second of ``parts``: shuffled, or drawn from an alphabet.
+
+    Parts of fewer than ``TELLING`` characters are passed over.
+    """
+    rng = random.Random(seed)
+    own = sorted(set("".join(parts)))
+    encoded = string.ascii_letters + string.digits
+    alphabets = [own, [c for c in own if c.isalpha()] + [" "] * 5, encoded + "+/", string.hexdigits[:16],
+                 encoded + string.punctuation + " " * 8]
+    found = []
+    for i, part in enumerate(parts[::2]):
+        if len(part) >= TELLING:
+            found.append("".join(rng.sample(part, len(part)) if i % 2 else
+                                 rng.choices(alphabets[i // 2 % len(alphabets)], k=len(part))))
+    return found
+
+
 def train_detector(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                   per_language: int = 600, max_languages: int = 200, pieces: int = 4) -> Detector | None:
+                   per_language: int = 600, max_languages: int = 200, pieces: int = 4,
+                   learn_unknown: bool = False) -> Detector | None:
     """Fit a detector on a bounded sample of labelled texts.
 
     At most ``max_languages`` languages, the most frequent ones, are learned,
     each from about ``per_language`` texts drawn by a hash of their key, with
     ``pieces`` windows spread over each text. Rows without a language or
-    without a letter are not used; None if no row is left.
+    without a letter are not used; None if no row is left. With
+    ``learn_unknown`` generated text in no language is learned as ``und``.
     """
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(key).alias("_k"), F.col(lang).alias("_lang"), F.col(text).alias("_text"))
@@ -173,11 +197,18 @@ def train_detector(labelled: DataFrame, text: str = "text", lang: str = "lang",
     sample = [r for r in sample if r["part"]]
     if not sample:
         return None
-    return fit([r["part"].encode() for r in sample], [r["_lang"] for r in sample])
+    parts, names = [r["part"] for r in sample], [r["_lang"] for r in sample]
+    if learn_unknown:
+        made = meaningless(parts)
+        parts, names = parts + made, names + [UNKNOWN] * len(made)
+    return fit([p.encode() for p in parts], names)
 
 
 def language(model: Detector | None, text: str = "text") -> Column:
-    """``struct<lang, score>`` of a text column; ``und`` with score 0 for texts without a letter."""
+    """``struct<lang, score>`` of a text column; ``und`` with score 0 for texts without a letter.
+
+    A model that has learned ``und`` also gives it, with its score, to texts in no language.
+    """
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if model is None:
         return unknown
@@ -199,6 +230,31 @@ def detect_languages(docs: DataFrame, model: Detector | None, text: str = "text"
             .drop("_found"))
 
 
+def in_some_language(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
+                     lost: float = 0.001, surest: float = 0.95, checked: int = 20_000) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language; encoded data and random characters go.
+
+    A detector that also knows text in no language is trained on the labelled
+    rows. How sure it must be to reject a text is set on about ``checked``
+    labelled rows kept out of training, so that no more than ``lost`` of them
+    would go; ``surest`` is always enough, since some labels stand on encoded
+    data. Texts of fewer than ``TELLING`` characters stay if they have a letter, and so do
+    all others without labelled rows to learn from or to check with. A language
+    of which no text is labelled may be taken for none.
+    """
+    lettered = docs.filter(F.col(text).rlike(r"\p{L}"))
+    labelled = lettered.filter(F.col(lang).isNotNull() & (F.col(lang) != UNKNOWN))
+    share = min(0.25, checked / max(1, labelled.count()))
+    apart = F.pmod(F.xxhash64(F.lit("apart"), key), F.lit(1 << 20)) < int(share * (1 << 20))
+    model = train_detector(labelled.filter(~apart), text, lang, key, learn_unknown=True)
+    if model is None:
+        return lettered
+    found = language(model, text)
+    unknown = F.when((found["lang"] == UNKNOWN) & (F.length(text) >= TELLING), found["score"]).otherwise(0.0)
+    limit = labelled.filter(apart).agg(F.percentile(unknown, 1 - lost)).first()[0]
+    return lettered if limit is None else lettered.filter(unknown <= min(max(limit, 0.5), surest))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones."""
     docs = read(spark, folder, "documents")

@@ -1,3 +1,4 @@
+import base64
 import math
 import random
 import re
@@ -35,6 +36,21 @@ def test_no_labelled_text_gives_no_language(docs_table):
     assert language_id.detect_languages(docs, model).first().lang_pred == "und"
 
 
+def test_only_texts_in_a_language_stay(spark):
+    rng = random.Random(9)
+    texts = [(i, prose(rng, lang, rng.randint(5, 200)), lang) for i, lang in enumerate(["aa", "bb"] * 200)]
+    texts += [(400, "tesh", None), (401, prose(rng, "aa", 50), None)]
+    # Encoded data and random letters, made up for this test.
+    junk = [base64.b64encode(rng.randbytes(200)).decode() for _ in range(20)] + [rng.randbytes(90).hex() for _ in range(20)]
+    junk += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=300)) for _ in range(20)] + ["12 !?", "", None]
+    docs = spark.createDataFrame(texts + [(500 + i, t, None) for i, t in enumerate(junk)], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language_id.in_some_language(docs).collect()}
+    assert not [i for i in kept if i >= 500]
+    assert len(kept) >= 400 and {400, 401} <= kept
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert language_id.in_some_language(unlabelled).count() == len(texts) + 60
+
+
 def test_scores(docs_table):
     rng = random.Random(2)
     rows = [(i, prose(rng, "aa" if i % 2 else "bb", 80)) for i in range(300)] + [(900, None), (901, ""), (902, "Xyzzy  THE")]
