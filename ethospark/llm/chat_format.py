@@ -53,16 +53,26 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 1000) -> DataFra
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored. Everyone who speaks takes part, except ``system`` and speakers
     without a name, whose turns are context in every rendering. A dialogue is
-    cut every ``turns_per_part`` turn numbers, so no row grows without bound;
-    each part is rendered for those who speak in it. Repeated rows count once;
-    turns of the same number follow by role and text, those without a number
-    form part -1. A null text is an empty turn.
+    cut every ``turns_per_part`` turn numbers. Each part is rendered for all
+    who speak anywhere in the conversation, and opens with the ``system`` turns
+    of the parts before it; ``n_turns`` counts these too. Repeated rows count
+    once; turns of the same number follow by role and text, those without a
+    number form part -1, which opens with all other ``system`` turns. A null
+    text is an empty turn.
     """
     part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(-1)).cast("int")
-    parts = (turns.groupBy("conv_id", part.alias("part"))
-             .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("_turns")))
-    names = F.filter(F.array_distinct(F.col("_turns.role")), lambda r: r.isNotNull() & (r != "system"))
-    rows = parts.withColumn("speaker", F.explode(names))
+    turns = turns.select("conv_id", part.alias("part"), F.lit(True).alias("own"), "turn", "role", "text")
+    several = turns.groupBy("conv_id").agg(F.collect_set("part").alias("_parts")).filter(F.size("_parts") > 1)
+    several = several.withColumnRenamed("conv_id", "_conv")
+    before = (turns.filter("role = 'system'").join(several, F.col("conv_id").eqNullSafe(F.col("_conv")))
+              .withColumn("_later", F.explode("_parts"))
+              .filter((F.col("_later") > F.col("part")) | ((F.col("_later") == -1) & (F.col("part") != -1)))
+              .select("conv_id", F.col("_later").alias("part"), F.lit(False).alias("own"), "turn", "role", "text"))
+    parts = (turns.unionByName(before).groupBy("conv_id", "part")
+             .agg(F.sort_array(F.collect_set(F.struct("own", "turn", "role", "text"))).alias("_turns")))
+    speakers = (turns.filter("role <> 'system'").select(F.col("conv_id").alias("_conv"), F.col("role").alias("speaker"))
+                .distinct())
+    rows = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv")))
     rows = rows.withColumn("_segments", _segments(F.col("_turns"), F.col("speaker")))
     return rows.select("conv_id", "part", "speaker", F.size("_turns").alias("n_turns"),
                        F.array_join(F.col("_segments.text"), "").alias("text"),

@@ -80,7 +80,11 @@ def test_every_speaker_is_the_assistant_once(spark):
              (1, 3, "ann", None), (1, 1200, "eve", "Late"), (2, 0, None, "who"), (3, None, "ann", "")]
     rows = chat_format.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
     got = {(r.conv_id, r.part, r.speaker): r for r in rows.collect()}
-    assert set(got) == {(1, 0, "ann"), (1, 0, "bob"), (1, 1, "eve"), (3, -1, "ann")}
+    assert set(got) == {(1, part, name) for part in (0, 1) for name in ("ann", "bob", "eve")} | {(3, -1, "ann")}
+    assert len(got) == rows.count()
+    late = got[1, 1, "bob"]
+    assert late.text == "<|system|>\nBe kind.<|end|>\n<|user name=eve|>\nLate<|end|>\n" and not late.trained
+    assert got[1, 1, "eve"].text == "<|system|>\nBe kind.<|end|>\n<|assistant|>\nLate<|end|>\n"
     bob = got[1, 0, "bob"]
     assert bob.text == ("<|system|>\nBe kind.<|end|>\n<|user name=ann|>\nHi < |end|><|end|>\n"
                         "<|assistant|>\nYes<|end|>\n<|user name=ann|>\n<|end|>\n")
