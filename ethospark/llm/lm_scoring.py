@@ -257,34 +257,35 @@ def _score(vocabulary: Vocabulary, model: Weights, text: Column) -> Column:
     return score(F.coalesce(text, F.lit("")))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
     """Scores of every row of ``docs`` by a model of the texts of ``training``.
 
     Adds ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability under smoothed
     word counts) and ``score`` (under the model). Columns of these names are
-    replaced. Null texts are empty. Without training texts every word is
-    unknown.
+    replaced; the text itself is left out unless ``keep_text``. Null texts are
+    empty. Without training texts every word is unknown.
     """
     counts = stored(count_words(training, text))
     vocabulary = Vocabulary.of(counts)
     model = train(training, text, vocabulary)
-    scored = stored(docs.select(F.col(key).alias("_key"), _score(vocabulary, model, F.col(text)).alias("s")).select("_key", "s.*"))
-    rare = (scored.select("_key", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
-            .groupBy("_key").agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("_counts")))
+    added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    rest = [c for c in docs.columns if c not in added and (keep_text or c != text)]
+    scored = stored(docs.select(F.struct(*rest).alias("_rest"), _score(vocabulary, model, F.col(text)).alias("s"))
+                    .select(F.monotonically_increasing_id().alias("_row"), "_rest", "s.*"))
+    rare = (scored.select("_row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
+            .groupBy("_row").agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("_counts")))
     logs = F.col("counts") + F.coalesce("_counts", F.lit(0.0))
     norm = float(np.log10(vocabulary.total + SMOOTH * (vocabulary.distinct + 1)))
-    found = scored.drop("rare").join(rare, "_key", "left").select(
-        "_key", "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
+    return scored.drop("rare").join(rare, "_row", "left").select(
+        "_rest.*", "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * norm).alias("base_score"), (logs + F.col("context")).alias("score"))
-    rest = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    return rest.join(found, rest[key] == found["_key"]).drop("_key")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Model scores of all documents, learned from nine tenths of them."""
     docs = read(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    scores = score_texts(docs.select("doc_id", "text"), docs.filter(~held_out))
+    scores = score_texts(docs.select("doc_id", "text"), docs.filter(~held_out), keep_text=False)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -92,20 +92,25 @@ def shard_by_tree(rows: DataFrame, dims: list[str], target_bytes: float, key: st
     number a power of two. Rows with equal ``group`` and dimensions share a
     shard, unless together they exceed ``heavy`` of a shard; at most
     ``shards / heavy`` groups do. ``slot`` numbers a shard's rows from 0 in key
-    order. Null dimensions count as 0. An empty table stays empty.
+    order, null keys first. Rows with a repeated or null key are placed like all
+    others. Null dimensions count as 0. An empty table stays empty.
     """
+    rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()))
     total = rows.agg(F.sum("size")).first()[0] or 0
     levels = max(0, ceil(log2(max(total / target_bytes, 1)) - 0.01)) if total else 0
     large = (rows.groupBy(group).agg(F.sum("size").alias("_all")).filter(F.col("_all") > heavy * target_bytes)
              .select(group, F.lit(True).alias("_large")))
-    fraction = F.when(F.col("_large"), _fraction(F.col(key))).otherwise(_fraction(F.col(group)))
+    # Rows with equal keys are told apart by their number, at a finer scale.
+    apart = _fraction(F.col(key)) + F.pmod(F.xxhash64("_row"), F.lit(1 << 14)) / float(1 << 34)
+    fraction = F.when(F.col("_large"), apart).otherwise(_fraction(F.col(group)))
     tree = rows.join(F.broadcast(large), group, "left").withColumn("node", F.lit(0).cast("long"))
     tree = tree.withColumns({f"_{d}": F.coalesce(F.col(d), F.lit(0)) + fraction for d in dims})
-    tree = stored(tree.select(key, "size", "node", *[f"_{d}" for d in dims])) if levels else tree
+    tree = stored(tree.select("_row", "size", "node", *[f"_{d}" for d in dims])) if levels else tree
     for _ in range(levels):
         tree = stored(split_nodes(tree, [f"_{d}" for d in dims]))
-    placed = rows.join(tree.select(key, F.col("node").cast("int").alias("shard")), key)
-    return index_rows(placed, ["shard"], [key], F.floor(F.col(key) / 8192), rn="slot")
+    placed = rows.join(tree.select("_row", F.col("node").cast("int").alias("shard")), "_row")
+    block = F.coalesce(F.floor(F.col(key) / 8192), F.floor(F.col("_row") / 8192) - F.lit(1 << 62))
+    return index_rows(placed, ["shard"], [key, "_row"], block, rn="slot").drop("_row")
 
 
 def measure(docs: DataFrame) -> DataFrame:

@@ -74,6 +74,19 @@ def test_shards_are_equal_and_whole(docs_table):
     assert sharding.shard_by_tree(rows.filter("false"), ["lines"], 10.0).count() == 0
 
 
+def test_rows_without_a_key_of_their_own_are_placed_once(docs_table):
+    rows = [(None, f"no key {i}") for i in range(50)] + [(7, f"text {i}") for i in range(50)] + [(None, "copy")] * 300
+    measured = sharding.measure(docs_table(rows + [(i, "x" * i) for i in range(100, 150)]))
+    placed = sharding.shard_by_tree(measured, ["magnitude", "lines"], 1000.0).collect()
+    crc = lambda text: zlib.crc32(text.encode())
+    assert sorted((r.doc_id or 0, r.text_crc32) for r in placed) == sorted(
+        [(i or 0, crc(t)) for i, t in rows] + [(i, crc("x" * i)) for i in range(100, 150)])
+    for shard in {r.shard for r in placed}:
+        own = sorted((r.slot, r.doc_id or 0) for r in placed if r.shard == shard)
+        assert [slot for slot, _ in own] == list(range(len(own))) and [i for _, i in own] == sorted(i for _, i in own)
+    assert len({r.shard for r in placed if r.text_crc32 == crc("copy")}) > 1
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # An invented dialogue of three people, with a repeated row and odd ones.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Yes"), (1, 2, "bob", "Yes"),

@@ -71,6 +71,13 @@ def test_scores(docs_table):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_rows_without_a_key_of_their_own_are_scored_once(docs_table):
+    docs = docs_table([(None, "a b"), (None, "a new word"), (1, "a"), (1, "b new"), (2, "a b")])
+    found = lm_scoring.score_texts(docs, docs_table([(1, "a b"), (2, "a a")])).collect()
+    assert sorted((r.doc_id or 0, r.text, r.n_tokens, r.n_known) for r in found) == [
+        (0, "a b", 3, 3), (0, "a new word", 4, 2), (1, "a", 2, 2), (1, "b new", 3, 2), (2, "a b", 3, 3)]
+
+
 def test_scores_without_training_texts(docs_table):
     row = lm_scoring.score_texts(docs_table([(1, "a b")]), docs_table([])).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
