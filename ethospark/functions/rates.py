@@ -36,3 +36,8 @@ def scale_col(n: Column | int, fps: Column, ref: float = REFERENCE_FPS) -> Colum
 def effective_fps(col: Column) -> Column:
     """The catalog frame rate, or the default when it is missing."""
     return F.coalesce(col, F.lit(DEFAULT_FPS))
+
+
+def centred_rows(w: int) -> tuple[int, int]:
+    """Rows before and after the middle row of a window of ``w`` rows; even sizes lean to the past."""
+    return w // 2, (w - 1) // 2

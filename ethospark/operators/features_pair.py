@@ -3,21 +3,21 @@
 Input rows are pair tracks (one row per track frame) with pose structs
 ``a`` and ``b``, observed parts ``a_parts`` / ``b_parts``, ``rn``,
 ``n_frames`` and ``fps``.  ``r = A.c - B.c`` and ``d = |r|`` use the body
-centres.  As for single tracks, each frame-rate group is a branch of literal
-frames computed over halo chunks.
+centres.  As for single tracks, what depends on neighbouring frames is
+computed chunk by chunk.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ethospark.functions.geometry import EPS, cosine, dist, dot, norm, sqdist
-from ethospark.functions.rates import scale, scale_signed
-from ethospark.functions.windows import centred, gated, trailing
-from ethospark.operators.sequence import CHUNK_ROWS, chunk_window, own_rows, rate_groups, union_by_rate, with_halo
-
-KEYS = ["video_id", "agent_id", "target_id"]
+from ethospark.functions.geometry import EPS, cosine, dist, sqdist
+from ethospark.functions.moving import comoments, extremes, moments, shifted, step
+from ethospark.functions.rates import DEFAULT_FPS, centred_rows, scale, scale_signed
+from ethospark.operators.moving import KEYS, add_moving_features
+from ethospark.operators.sequence import CHUNK_ROWS
 
 DISPLACEMENT_LAG = 10                 # ear displacement and nose approach lag
 DISTANCE_WINDOWS = [5, 15, 30, 60]    # centred distance and co-movement statistics
@@ -29,9 +29,6 @@ CHASE_WINDOW = 30
 CORRELATION_WINDOWS = [60, 120]
 CLOSE_CM = 10.0
 
-ALL_LENGTHS = sorted({DISPLACEMENT_LAG, *DISTANCE_WINDOWS, *NOSE_LAGS, *[abs(o) for o in ALIGNMENT_OFFSETS if o],
-                      VARIATION_WINDOW, *LEADING_WINDOWS, CHASE_WINDOW, *CORRELATION_WINDOWS})
-
 
 def halo_for(fps: float) -> tuple[int, int]:
     s = lambda n: scale(n, fps)
@@ -43,78 +40,52 @@ def halo_for(fps: float) -> tuple[int, int]:
     return back, ahead
 
 
-def _branch(df: DataFrame, fps: float, chunk_rows: int) -> DataFrame:
+def _neighbourhood(t: dict[str, np.ndarray], fps: float, n_frames: int) -> dict[str, np.ndarray]:
+    """All features of a stretch of one pair track that look at rows around each row."""
     s = lambda n: scale(n, fps)
-    back, ahead = halo_for(fps)
-    w = chunk_window(KEYS)
-    h = with_halo(df, back, ahead, chunk_rows)
-    a, b = (lambda p: F.col(f"a.{p}")), (lambda p: F.col(f"b.{p}"))
-    ac, bc = a("body_center"), b("body_center")
-    lag = lambda col, n: F.lag(col, n).over(w)
-    L = s(DISPLACEMENT_LAG)
-
-    # Stage 1: per-frame geometry and first differences.
-    h = h.select(
-        "*",
-        (ac["x"] - lag(ac["x"], 1)).alias("_avx"), (ac["y"] - lag(ac["y"], 1)).alias("_avy"),
-        (bc["x"] - lag(bc["x"], 1)).alias("_bvx"), (bc["y"] - lag(bc["y"], 1)).alias("_bvy"),
-        (ac["x"] - bc["x"]).alias("_rx"), (ac["y"] - bc["y"]).alias("_ry"),
-        sqdist(ac, bc).alias("_d2"),
-        dist(a("nose"), b("nose")).alias("_nn"),
-        sqdist(a("nose"), b("nose")).alias("_nd"),
-        sqdist(a("ear_left"), lag(a("ear_left"), L)).alias("sp_A"),
-        sqdist(a("ear_left"), lag(b("ear_left"), L)).alias("sp_AB"),
-        sqdist(b("ear_left"), lag(b("ear_left"), L)).alias("sp_B"),
-        cosine(a("nose")["x"] - a("tail_base")["x"], a("nose")["y"] - a("tail_base")["y"],
-               b("nose")["x"] - b("tail_base")["x"], b("nose")["y"] - b("tail_base")["y"]).alias("rel_ori"),
-    )
-    d = F.sqrt(F.col("_d2"))
-    avn, bvn = norm(F.col("_avx"), F.col("_avy")), norm(F.col("_bvx"), F.col("_bvy"))
-    h = h.select(
-        "*", d.alias("_d"),
-        (F.col("_nd") - lag("_nd", L)).alias("appr"),
-        dot(F.col("_avx"), F.col("_avy"), F.col("_bvx"), F.col("_bvy")).alias("_co"),
-        (dot(F.col("_avx"), F.col("_avy"), F.col("_bvx"), F.col("_bvy")) / (avn * bvn + F.lit(EPS))).alias("_al"),
-        (dot(F.col("_avx"), F.col("_avy"), F.col("_rx"), F.col("_ry")) / (avn * d + F.lit(EPS))).alias("_leadA"),
-        (-dot(F.col("_bvx"), F.col("_bvy"), F.col("_rx"), F.col("_ry")) / (bvn * d + F.lit(EPS))).alias("_leadB"),
-        F.when(F.col("_bvx").isNotNull(), avn).alias("_sA"), F.when(F.col("_avx").isNotNull(), bvn).alias("_sB"),
-        F.coalesce((F.col("_nn") < F.lit(CLOSE_CM)).cast("double"), F.lit(0.0)).alias("_close"),
-    )
-    # Stage 2: windows, lags and leads.
-    cols = ["*", (-(F.col("_d") - lag("_d", 1)) * F.col("_leadB")).alias("_chase")]
-    for n in DISTANCE_WINDOWS:
-        cw = centred(w, s(n))
-        var = F.var_samp("_d2").over(cw)
-        cols += [F.avg("_d2").over(cw).alias(f"d_m{n}"), F.stddev_samp("_d2").over(cw).alias(f"d_s{n}"),
-                 F.min("_d2").over(cw).alias(f"d_mn{n}"), F.max("_d2").over(cw).alias(f"d_mx{n}"),
-                 (F.lit(1.0) / (F.lit(1.0) + var)).alias(f"int{n}"),
-                 F.avg("_co").over(cw).alias(f"co_m{n}"), F.stddev_samp("_co").over(cw).alias(f"co_s{n}")]
+    out = {}
+    earlier = lambda v: shifted(v, -s(DISPLACEMENT_LAG))
+    gap = lambda p, q: (t[f"{p}_ear_x"] - earlier(t[f"{q}_ear_x"])) ** 2 + (t[f"{p}_ear_y"] - earlier(t[f"{q}_ear_y"])) ** 2
+    out["sp_A"], out["sp_AB"], out["sp_B"] = gap("a", "a"), gap("a", "b"), gap("b", "b")
+    out["appr"] = t["nose_gap"] ** 2 - earlier(t["nose_gap"] ** 2)
+    close = (t["nose_gap"] < CLOSE_CM).astype(float)
     for n in NOSE_LAGS:
-        lagged = lag("_nn", s(n))
-        cols += [lagged.alias(f"nn_lg{n}"), (F.col("_nn") - lagged).alias(f"nn_ch{n}"),
-                 F.avg("_close").over(trailing(w, s(n))).alias(f"cl_ps{n}")]
+        out[f"nn_lg{n}"] = shifted(t["nose_gap"], -s(n))
+        out[f"nn_ch{n}"] = t["nose_gap"] - out[f"nn_lg{n}"]
+        out[f"cl_ps{n}"] = moments(close, s(n) - 1, 0)[1]
+
+    rx, ry = t["a_x"] - t["b_x"], t["a_y"] - t["b_y"]
+    apart = rx * rx + ry * ry
+    distance = np.sqrt(apart)
+    ax, ay, bx, by = (step(t[k]) for k in ("a_x", "a_y", "b_x", "b_y"))
+    speed_a, speed_b = np.sqrt(ax * ax + ay * ay), np.sqrt(bx * bx + by * by)
+    together = ax * bx + ay * by
+    for n in DISTANCE_WINDOWS:
+        _, out[f"d_m{n}"], variance = moments(apart, *centred_rows(s(n)))
+        out[f"d_s{n}"], out[f"int{n}"] = np.sqrt(variance), 1 / (1 + variance)
+        out[f"d_mn{n}"], out[f"d_mx{n}"] = extremes(apart, *centred_rows(s(n)))
+        _, out[f"co_m{n}"], variance = moments(together, *centred_rows(s(n)))
+        out[f"co_s{n}"] = np.sqrt(variance)
+    _, mean, variance = moments(apart, *centred_rows(s(VARIATION_WINDOW)))
+    out["int_con"] = np.sqrt(variance) / (mean + EPS)
+    aligned = together / (speed_a * speed_b + EPS)
     for off in ALIGNMENT_OFFSETS:
-        o = scale_signed(off, fps)
-        shifted = F.col("_al") if o == 0 else (F.lead("_al", o).over(w) if o > 0 else F.lag("_al", -o).over(w))
-        cols.append(shifted.alias(f"va_{off}"))
-    vw = centred(w, s(VARIATION_WINDOW))
-    cols.append((F.stddev_samp("_d2").over(vw) / (F.avg("_d2").over(vw) + F.lit(EPS))).alias("int_con"))
+        out[f"va_{off}"] = shifted(aligned, scale_signed(off, fps))
+
+    leaving_a = (ax * rx + ay * ry) / (speed_a * distance + EPS)
+    leaving_b = -(bx * rx + by * ry) / (speed_b * distance + EPS)
     for n in LEADING_WINDOWS:
-        tw = trailing(w, s(n))
-        mp = max(1, s(n) // 6)
-        cols += [gated(F.avg("_leadA"), F.col("_leadA"), tw, mp).alias(f"A_ld{n}"),
-                 gated(F.avg("_leadB"), F.col("_leadB"), tw, mp).alias(f"B_ld{n}")]
+        out[f"A_ld{n}"] = moments(leaving_a, s(n) - 1, 0, s(n) // 6)[1]
+        out[f"B_ld{n}"] = moments(leaving_b, s(n) - 1, 0, s(n) // 6)[1]
+    out[f"chase_{CHASE_WINDOW}"] = moments(-step(distance) * leaving_b, s(CHASE_WINDOW) - 1, 0, s(CHASE_WINDOW) // 6)[1]
+
+    both_a, both_b = np.where(np.isnan(speed_b), np.nan, speed_a), np.where(np.isnan(speed_a), np.nan, speed_b)
     for n in CORRELATION_WINDOWS:
-        tw = trailing(w, s(n))
-        sa, sb = F.stddev_samp("_sA").over(tw), F.stddev_samp("_sB").over(tw)
-        cov = F.covar_samp("_sA", "_sB").over(tw)
-        enough = F.count("_sA").over(tw) >= max(2, s(n) // 6)
-        corr = F.when(enough & (sa > 0) & (sb > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / (sa * sb))))
-        cols.append(corr.alias(f"sp_cor{n}"))
-    h = h.select(*cols)
-    tw = trailing(w, s(CHASE_WINDOW))
-    h = h.withColumn(f"chase_{CHASE_WINDOW}", gated(F.avg("_chase"), F.col("_chase"), tw, max(1, s(CHASE_WINDOW) // 6)))
-    return own_rows(h)
+        count, _, shared = comoments(both_a, both_b, s(n) - 1, 0)
+        scatter = np.sqrt(moments(both_a, s(n) - 1, 0)[2]) * np.sqrt(moments(both_b, s(n) - 1, 0)[2])
+        known = (count >= max(2, s(n) // 6)) & (scatter > 0)
+        out[f"sp_cor{n}"] = np.where(known, np.clip(shared / np.where(known, scatter, 1.0), -1.0, 1.0), np.nan)
+    return out
 
 
 PAIR_FEATURES = (
@@ -139,6 +110,17 @@ def proximity_bands(distance: F.Column) -> dict[str, F.Column]:
     return {name: F.when(held, 1.0).otherwise(0.0) for name, held in within.items()}
 
 
-def pair_window_features(tracks: DataFrame, rates: list[float], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    groups = rate_groups(rates, ALL_LENGTHS)
-    return union_by_rate(tracks, groups, lambda d, fps: _branch(d, fps, chunk_rows))
+def pair_window_features(tracks: DataFrame, rates: list[float], chunk_rows: int = CHUNK_ROWS,
+                         carry: dict[str, F.Column] | None = None) -> DataFrame:
+    """All pair window features (doubles), one row per track frame, with keys and the columns ``carry``."""
+    a, b = (lambda p: F.col(f"a.{p}")), (lambda p: F.col(f"b.{p}"))
+    series = {f"{side}_{axis}": F.col(f"{side}.body_center.{axis}") for side in "ab" for axis in "xy"}
+    series |= {f"{side}_ear_{axis}": F.col(f"{side}.ear_left.{axis}") for side in "ab" for axis in "xy"}
+    series["nose_gap"] = dist(a("nose"), b("nose"))
+    facing = cosine(a("nose")["x"] - a("tail_base")["x"], a("nose")["y"] - a("tail_base")["y"],
+                    b("nose")["x"] - b("tail_base")["x"], b("nose")["y"] - b("tail_base")["y"])
+    rows = tracks.select(*KEYS, "video_frame", "rn", "n_frames", "fps",
+                         *[v.alias(k) for k, v in (series | {"rel_ori": facing} | (carry or {})).items()])
+    back, ahead = halo_for(max(rates, default=DEFAULT_FPS))
+    moving = [n for n in PAIR_FEATURES if n != "rel_ori"]
+    return add_moving_features(rows, _neighbourhood, list(series), moving, back, ahead, chunk_rows)

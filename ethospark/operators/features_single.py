@@ -3,9 +3,9 @@
 Input rows are single tracks (one row per track frame) carrying ``pose``
 (a struct of ``struct<x, y>`` points in cm), the mouse's observed ``parts``,
 ``rn`` (row position in the video), ``n_frames`` (track length) and ``fps``.
-Window lengths are stated at 30 fps and rescaled to each video's rate; each
-frame-rate group is one branch of literal window frames, and every branch
-runs over halo chunks so no task holds a whole long track.
+Window lengths are stated at 30 fps and rescaled to each video's rate. What a
+frame shows by itself is a Spark expression; what depends on the frames around
+it is computed chunk by chunk (:mod:`ethospark.operators.moving`).
 """
 
 from __future__ import annotations
@@ -19,13 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ethospark.functions.geometry import EPS, cosine, dist, norm, sqdist
-from ethospark.functions.rates import scale, scale_signed
-from ethospark.functions.windows import centred, gated, trailing
-from ethospark.operators.sequence import (CHUNK_ROWS, chunk_window, materialize, own_rows, rate_groups,
-                                          union_by_rate, with_halo)
-
-KEYS = ["video_id", "agent_id", "target_id"]
+from ethospark.functions.geometry import EPS, cosine, dist, sqdist
+from ethospark.functions.moving import extremes, moments, percentile_ranks, shifted, step
+from ethospark.functions.rates import DEFAULT_FPS, centred_rows, scale, scale_signed
+from ethospark.operators.moving import KEYS, add_moving_features
+from ethospark.operators.sequence import CHUNK_ROWS, materialize
 
 POSITION_WINDOWS = [5, 15, 30, 60]          # centred position statistics, displacement
 CURVATURE_WINDOWS = [25, 50, 75]
@@ -39,10 +37,6 @@ BODY_LENGTH_LAGS = [10, 20, 40]
 EAR_OFFSETS = [-30, -20, -10, 10, 20, 30]
 EAR_VARIATION_WINDOW = 30
 
-ALL_LENGTHS = sorted({*POSITION_WINDOWS, *CURVATURE_WINDOWS, TURN_WINDOW, *SPEED_WINDOWS, SMOOTHING_WINDOW,
-                      *LONG_WINDOWS, EAR_LAG, *BODY_LENGTH_LAGS, *[abs(o) for o in EAR_OFFSETS],
-                      EAR_VARIATION_WINDOW})
-
 
 def halo_for(fps: float) -> tuple[int, int]:
     """Rows of context a chunk needs before and after, for the deepest feature chain."""
@@ -70,110 +64,62 @@ def point(name: str, prefix: str = "pose") -> F.Column:
     return F.col(f"{prefix}.{name}")
 
 
-def _branch(df: DataFrame, fps: float, chunk_rows: int) -> DataFrame:
+def _neighbourhood(t: dict[str, np.ndarray], fps: float, n_frames: int) -> dict[str, np.ndarray]:
+    """All features of a stretch of one track that look at rows around each row."""
     s = lambda n: scale(n, fps)
-    back, ahead = halo_for(fps)
-    w = chunk_window(KEYS)
-    h = with_halo(df, back, ahead, chunk_rows)
-    c = point("body_center")
-    lag1 = lambda col: F.lag(col, 1).over(w)
-
-    # Stage 1: per-frame quantities and their one-row differences.
-    h = h.select(
-        "*",
-        (c["x"] - lag1(c["x"])).alias("_vx"), (c["y"] - lag1(c["y"])).alias("_vy"),
-        dist(point("ear_left"), point("ear_right")).alias("_ed"),
-        dist(point("nose"), point("tail_base")).alias("_bl"),
-        sqdist(point("ear_left"), F.lag(point("ear_left"), s(EAR_LAG)).over(w)).alias("sp_lf"),
-        sqdist(point("ear_right"), F.lag(point("ear_right"), s(EAR_LAG)).over(w)).alias("sp_rt"),
-        sqdist(point("ear_left"), F.lag(point("tail_base"), s(EAR_LAG)).over(w)).alias("sp_lf2"),
-        sqdist(point("ear_right"), F.lag(point("tail_base"), s(EAR_LAG)).over(w)).alias("sp_rt2"),
-        (sqdist(point("nose"), point("tail_base"))
-         / (sqdist(point("ear_left"), point("ear_right")) + F.lit(EPS))).alias("elong"),
-        cosine(point("nose")["x"] - c["x"], point("nose")["y"] - c["y"],
-               point("tail_base")["x"] - c["x"], point("tail_base")["y"] - c["y"]).alias("body_ang"),
-    )
-    # Stage 2: speed, acceleration, heading, lags of the body length and ear spread.
-    cols2 = ["*",
-             (norm(F.col("_vx"), F.col("_vy")) * F.col("fps")).alias("_speed"),
-             (F.col("_vx") - lag1("_vx")).alias("_ax"), (F.col("_vy") - lag1("_vy")).alias("_ay"),
-             F.atan2(F.col("_vy"), F.col("_vx")).alias("_h")]
+    out = {}
+    gap = lambda p, q: (t[f"{p}_x"] - shifted(t[f"{q}_x"], -s(EAR_LAG))) ** 2 + (t[f"{p}_y"] - shifted(t[f"{q}_y"], -s(EAR_LAG))) ** 2
+    out["sp_lf"], out["sp_rt"] = gap("ear_left", "ear_left"), gap("ear_right", "ear_right")
+    out["sp_lf2"], out["sp_rt2"] = gap("ear_left", "tail_base"), gap("ear_right", "tail_base")
     for n in BODY_LENGTH_LAGS:
-        lagged = F.lag("_bl", s(n)).over(w)
-        cols2 += [lagged.alias(f"nt_lg{n}"), (F.col("_bl") - lagged).alias(f"nt_df{n}")]
+        out[f"nt_lg{n}"] = shifted(t["body_length"], -s(n))
+        out[f"nt_df{n}"] = t["body_length"] - out[f"nt_lg{n}"]
     for off in EAR_OFFSETS:
-        o = scale_signed(off, fps)
-        shifted = F.lead("_ed", o).over(w) if o > 0 else F.lag("_ed", -o).over(w)
-        cols2.append(shifted.alias(f"ear_o{off}"))
-    h = h.select(*cols2)
-
-    # Stage 3: position, displacement, speed and ear-spread windows.
-    cols3 = ["*"]
-    cx, cy = c["x"], c["y"]
+        out[f"ear_o{off}"] = shifted(t["ear_spread"], scale_signed(off, fps))
+    _, mean, variance = moments(t["ear_spread"], *centred_rows(s(EAR_VARIATION_WINDOW)))
+    out["ear_con"] = np.sqrt(variance) / (mean + EPS)
+
+    x, y = t["body_center_x"], t["body_center_y"]
+    vx, vy = step(x), step(y)
     for n in POSITION_WINDOWS:
-        cw, tw = centred(w, s(n)), trailing(w, s(n))
-        cols3 += [F.avg(cx).over(cw).alias(f"cx_m{n}"), F.avg(cy).over(cw).alias(f"cy_m{n}"),
-                  F.stddev_samp(cx).over(cw).alias(f"cx_s{n}"), F.stddev_samp(cy).over(cw).alias(f"cy_s{n}"),
-                  (F.max(cx).over(cw) - F.min(cx).over(cw)).alias(f"x_rng{n}"),
-                  (F.max(cy).over(cw) - F.min(cy).over(cw)).alias(f"y_rng{n}"),
-                  F.sqrt(F.sum("_vx").over(tw) ** 2 + F.sum("_vy").over(tw) ** 2).alias(f"disp{n}"),
-                  F.sqrt(F.var_samp("_vx").over(tw) + F.var_samp("_vy").over(tw)).alias(f"act{n}")]
-    long_enough = lambda size: F.col("n_frames") >= F.lit(size)
-    for n in SPEED_WINDOWS:
-        tw = trailing(w, s(n))
-        mp = max(1, s(n) // 4)
-        cols3 += [F.when(long_enough(s(n)), gated(F.avg("_speed"), F.col("_speed"), tw, mp)).alias(f"sp_m{n}"),
-                  F.when(long_enough(s(n)), gated(F.stddev_samp("_speed"), F.col("_speed"), tw, mp)).alias(f"sp_s{n}")]
-    m = s(SMOOTHING_WINDOW)
-    cols3.append(gated(F.avg("_speed"), F.col("_speed"), trailing(w, m), max(1, m // 3)).alias("_sm"))
-    for n in LONG_WINDOWS:
-        tw = trailing(w, s(n))
-        mp = max(5, s(n) // 6)
-        cols3 += [F.when(long_enough(s(n)), gated(F.avg(cx), cx, tw, mp)).alias(f"x_ml{n}"),
-                  F.when(long_enough(s(n)), gated(F.avg(cy), cy, tw, mp)).alias(f"y_ml{n}"),
-                  F.when(long_enough(s(n)), F.collect_list("_speed").over(tw)).alias(f"_spl{n}")]
-    ew = centred(w, s(EAR_VARIATION_WINDOW))
-    cols3.append((F.stddev_samp("_ed").over(ew) / (F.avg("_ed").over(ew) + F.lit(EPS))).alias("ear_con"))
-    cols3.append((F.abs(F.col("_vx") * F.col("_ay") - F.col("_vy") * F.col("_ax"))
-                  / (norm(F.col("_vx"), F.col("_vy")) ** 3 + F.lit(EPS))).alias("_k"))
-    cols3.append(F.abs(F.col("_h") - lag1("_h")).alias("_dh"))
-    h = h.select(*cols3)
-
-    # Stage 4: curvature and turning windows, speed state, percentile ranks.
-    fps_c = F.col("fps")
-    state = F.when(F.col("_sm").isNull(), F.lit(None).cast("int"))
-    for k, cut in enumerate(STATE_CUTS):
-        state = state.when(F.col("_sm") <= F.lit(cut) * fps_c, F.lit(k))
-    state = state.otherwise(F.lit(len(STATE_CUTS)))
-    cols4 = ["*", state.alias("_state")]
+        for axis, at in (("x", x), ("y", y)):
+            _, out[f"c{axis}_m{n}"], variance = moments(at, *centred_rows(s(n)))
+            out[f"c{axis}_s{n}"] = np.sqrt(variance)
+            least, most = extremes(at, *centred_rows(s(n)))
+            out[f"{axis}_rng{n}"] = most - least
+        (sum_x, _, var_x), (sum_y, _, var_y) = (moments(v, s(n) - 1, 0) for v in (vx, vy))
+        out[f"disp{n}"], out[f"act{n}"] = np.sqrt(sum_x ** 2 + sum_y ** 2), np.sqrt(var_x + var_y)
+
+    length = np.sqrt(vx * vx + vy * vy)
+    bend = np.abs(vx * step(vy) - vy * step(vx)) / (length ** 3 + EPS)
     for n in CURVATURE_WINDOWS:
-        tw = trailing(w, s(n))
-        cols4.append(gated(F.avg("_k"), F.col("_k"), tw, max(1, s(n) // 5)).alias(f"curv_mean_{n}"))
-    tw = trailing(w, s(TURN_WINDOW))
-    cols4.append(gated(F.sum("_dh"), F.col("_dh"), tw, max(1, s(TURN_WINDOW) // 5)).alias(f"turn_rate_{TURN_WINDOW}"))
-    cols4.append((F.col(f"sp_m{SPEED_WINDOWS[0]}") / (F.col(f"sp_m{SPEED_WINDOWS[-1]}") + F.lit(EPS))).alias("sp_ratio"))
+        out[f"curv_mean_{n}"] = moments(bend, s(n) - 1, 0, s(n) // 5)[1]
+    turns = np.abs(step(np.arctan2(vy, vx)))
+    out[f"turn_rate_{TURN_WINDOW}"] = moments(turns, s(TURN_WINDOW) - 1, 0, s(TURN_WINDOW) // 5)[0]
+
+    # Statistics of a whole long window are missing in tracks that are shorter than it.
+    whole = lambda n, values: values if n_frames >= s(n) else np.full(len(values), np.nan)
+    speed = out["_speed"] = length * fps
+    for n in SPEED_WINDOWS:
+        _, mean, variance = moments(speed, s(n) - 1, 0, s(n) // 4)
+        out[f"sp_m{n}"], out[f"sp_s{n}"] = whole(n, mean), whole(n, np.sqrt(variance))
+    out["sp_ratio"] = out[f"sp_m{SPEED_WINDOWS[0]}"] / (out[f"sp_m{SPEED_WINDOWS[-1]}"] + EPS)
+    ranks = percentile_ranks(speed, {s(n): max(5, s(n) // 6) for n in LONG_WINDOWS})
     for n in LONG_WINDOWS:
-        lst, cur = F.col(f"_spl{n}"), F.col("_speed")
-        cnt = F.size(lst)
-        less = F.size(F.filter(lst, lambda v: v < cur))
-        equal = F.size(F.filter(lst, lambda v: v == cur))
-        pct = (less + (equal + 1) / 2.0) / cnt
-        cols4.append(F.when(cur.isNotNull() & lst.isNotNull() & (cnt >= max(5, s(n) // 6)), pct).alias(f"sp_pct{n}"))
-    h = h.select(*cols4)
-
-    # Stage 5: state shares and transitions.
-    change = F.coalesce(F.col("_state") != lag1("_state"), F.lit(True)).cast("double")
-    h = h.withColumn("_chg", change)
-    cols5 = ["*"]
+        out[f"sp_pct{n}"] = whole(n, ranks[s(n)])
+        for axis, at in (("x", x), ("y", y)):
+            out[f"{axis}_ml{n}"] = whole(n, moments(at, s(n) - 1, 0, max(5, s(n) // 6))[1])
+
+    smooth = moments(speed, s(SMOOTHING_WINDOW) - 1, 0, s(SMOOTHING_WINDOW) // 3)[1]
+    state = np.where(np.isnan(smooth), np.nan, np.digitize(smooth, np.array(STATE_CUTS) * fps, right=True))
+    changed = (~(state == shifted(state, -1))).astype(float)
+    out["_state"] = state
     for n in SPEED_WINDOWS:
-        tw = trailing(w, s(n))
-        ok = (F.col("n_frames") >= s(n)) & (F.col("rn") + 1 >= max(1, s(n) // 5))
+        counted = lambda v: whole(n, np.where(t["rn"] + 1 >= s(n) // 5, v, np.nan))
+        out[f"trans_{n}"] = counted(np.round(moments(changed, s(n) - 1, 0)[0]))
         for k in range(len(STATE_CUTS) + 1):
-            ind = F.coalesce((F.col("_state") == k).cast("double"), F.lit(0.0))
-            cols5.append(F.when(ok, F.avg(ind).over(tw)).alias(f"s{k}_{n}"))
-        cols5.append(F.when(ok, F.sum("_chg").over(tw)).alias(f"trans_{n}"))
-    h = h.select(*cols5)
-    return own_rows(h)
+            out[f"s{k}_{n}"] = counted(moments((state == k).astype(float), s(n) - 1, 0)[1])
+    return out
 
 
 SINGLE_FEATURES = (
@@ -194,15 +140,27 @@ def within_distances(parts: list[str]) -> dict[str, F.Column]:
     return {f"d2_{p}_{q}": sqdist(point(p), point(q)) for p, q in combinations(parts, 2)}
 
 
-def single_window_features(tracks: DataFrame, rates: list[float], chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def single_window_features(tracks: DataFrame, rates: list[float], chunk_rows: int = CHUNK_ROWS,
+                           carry: dict[str, F.Column] | None = None) -> DataFrame:
     """All single-subject window features, one row per track frame (doubles).
 
-    Internal helper columns start with ``_``; ``_state`` (speed state) is kept
-    for reports.
+    Besides keys and features the rows hold ``_speed``, ``_state`` (speed state,
+    NULL where unknown) and the columns ``carry``.
     """
-    groups = rate_groups(rates, ALL_LENGTHS)
-    out = union_by_rate(tracks, groups, lambda d, fps: _branch(d, fps, chunk_rows))
-    return out
+    points = {f"{p}_{axis}": point(p)[axis] for p in ("body_center", "ear_left", "ear_right", "tail_base") for axis in "xy"}
+    series = points | {"body_length": dist(point("nose"), point("tail_base")),
+                       "ear_spread": dist(point("ear_left"), point("ear_right"))}
+    c, nose, tail = point("body_center"), point("nose"), point("tail_base")
+    alone = {
+        "elong": sqdist(nose, tail) / (sqdist(point("ear_left"), point("ear_right")) + F.lit(EPS)),
+        "body_ang": cosine(nose["x"] - c["x"], nose["y"] - c["y"], tail["x"] - c["x"], tail["y"] - c["y"]),
+    }
+    rows = tracks.select(*KEYS, "video_frame", "rn", "n_frames", "fps",
+                         *[v.alias(k) for k, v in (series | alone | (carry or {})).items()])
+    moving = [n for n in SINGLE_FEATURES if n not in alone] + ["_speed", "_state"]
+    back, ahead = halo_for(max(rates, default=DEFAULT_FPS))
+    out = add_moving_features(rows, _neighbourhood, list(series), moving, back, ahead, chunk_rows)
+    return out.withColumn("_state", F.col("_state").cast("int"))
 
 
 # ----------------------------------------------------------- exponential means

@@ -14,19 +14,13 @@ one task per video or track:
   exactly the rows a window over the whole track would, for any frame that
   reaches at most ``back`` rows back and ``ahead`` rows ahead; afterwards only
   the chunk's own rows are kept.
-* :func:`rate_groups` / :func:`union_by_rate` split work by frame rate,
-  because Spark window frames and lag offsets must be literals while the
-  row counts scale with each video's rate.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ethospark.functions.rates import scale
 from ethospark.session import checkpoint_dir
 
 # Frames per block when numbering frames, and rows per window chunk.  Both
@@ -135,24 +129,3 @@ def own_rows(df: DataFrame) -> DataFrame:
 
 def chunk_window(keys: list[str], rn: str = "rn"):
     return Window.partitionBy(*keys, "chunk").orderBy(rn)
-
-
-def rate_groups(rates: list[float], lengths: list[int]) -> list[list[float]]:
-    """Group frame rates whose scaled lengths all coincide."""
-    groups: dict[tuple, list[float]] = {}
-    for r in sorted(set(rates)):
-        sig = tuple(scale(abs(n), r) for n in lengths)
-        groups.setdefault(sig, []).append(r)
-    return list(groups.values())
-
-
-def distinct_rates(rates_df: DataFrame, col: str = "fps") -> list[float]:
-    """Distinct frame rates of a catalog-sized table (a handful of values)."""
-    return [r[0] for r in rates_df.select(col).distinct().collect() if r[0] is not None]
-
-
-def union_by_rate(df: DataFrame, groups: list[list[float]], build, col: str = "fps") -> DataFrame:
-    """Run ``build(branch_df, fps)`` per rate group and stack the results."""
-    groups = groups or [[30.0]]
-    parts = [build(df.filter(F.col(col).isin(g)), g[0]) for g in groups]
-    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from ethospark.functions.geometry import dist, sqdist
 from ethospark.operators import features_pair as FP
 from ethospark.operators import features_single as FS
+from ethospark.operators.rolling import rolling_apply
 from ethospark.plans.context import Job
 
 SINGLE_OUT = ["video_id", "agent_id", "video_frame"]
 PAIR_OUT = ["video_id", "agent_id", "target_id", "video_frame"]
+LAYOUT = ["body_parts_tracked", "lab_id"]
 
 
 def _single(job: Job, *parts: str) -> DataFrame:
     tr = job.single.filter(FS.has_parts("parts", *parts)) if parts else job.single
-    return FS.single_window_features(tr, job.rates, job.chunk_rows)
+    return FS.single_window_features(tr, job.rates, job.chunk_rows, {"lab_id": F.col("lab_id")})
 
 
 def _pair(job: Job, *parts: str) -> DataFrame:
@@ -161,9 +163,9 @@ def approx_speed_quantiles(spark, folder, accuracy: int = 10000):
 def single_features(job: Job, tracks: DataFrame) -> tuple[DataFrame, list[str]]:
     """All features of single tracks as floats, and their names: distances, windows, exponential means."""
     distances = FS.within_distances(job.universe)
-    keys = [*PAIR_OUT, "body_parts_tracked", "lab_id"]
-    rows = FS.single_window_features(tracks, job.rates, job.chunk_rows).select(
-        *keys, *[v.cast("float").alias(k) for k, v in distances.items()], *[_f(c) for c in FS.SINGLE_FEATURES])
+    carry = {k: F.col(k) for k in LAYOUT} | {k: v.cast("float") for k, v in distances.items()}
+    rows = FS.single_window_features(tracks, job.rates, job.chunk_rows, carry).select(
+        *PAIR_OUT, *LAYOUT, *distances, *[_f(c) for c in FS.SINGLE_FEATURES])
     means = FS.exponential_means(tracks, job.rates, job.chunk_rows).select(*PAIR_OUT, *[_f(c) for c in FS.SERIES])
     return rows.join(means, PAIR_OUT, "left"), [*distances, *FS.SINGLE_FEATURES, *FS.SERIES]
 
@@ -249,9 +251,9 @@ def pair_features(job: Job, tracks: DataFrame) -> tuple[DataFrame, list[str]]:
     own = FP.cross_distances(job.universe)
     if "body_center" in job.universe:
         own |= FP.proximity_bands(dist(F.col("a.body_center"), F.col("b.body_center")))
-    rows = FP.pair_window_features(tracks, job.rates, job.chunk_rows).select(
-        *PAIR_OUT, "body_parts_tracked", "lab_id", *[v.cast("float").alias(k) for k, v in own.items()],
-        *[_f(c) for c in FP.PAIR_FEATURES])
+    carry = {k: F.col(k) for k in LAYOUT} | {k: v.cast("float") for k, v in own.items()}
+    rows = FP.pair_window_features(tracks, job.rates, job.chunk_rows, carry).select(
+        *PAIR_OUT, *LAYOUT, *own, *[_f(c) for c in FP.PAIR_FEATURES])
     return rows, [*own, *FP.PAIR_FEATURES]
 
 
@@ -262,8 +264,7 @@ def pair_feature_table(spark, folder):
 
 
 def rolling_custom_aggregate(spark, folder, func=np.nanmedian, n: int = 30):
-    """Centred rolling median (or any array -> number ``func``) of the ear spread per single track."""
-    from ethospark.operators.rolling import rolling_apply
+    """Centred rolling median (or any other ``func`` of windows) of the ear spread per single track."""
     j = Job(spark, folder)
     tr = j.single.filter(FS.has_parts("parts", "ear_left", "ear_right"))
     spread = F.sqrt((F.col("pose.ear_left.x") - F.col("pose.ear_right.x")) ** 2
