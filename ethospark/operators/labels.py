@@ -77,19 +77,21 @@ def annotated_bout_summary(annotations: DataFrame, annotation_files: DataFrame)
             .withColumn("mean_frames", F.col("total_frames") / F.col("n_bouts")))
 
 
-def covered_frames(annotations: DataFrame) -> DataFrame:
-    """(track key, action, video_frame) covered by some bout, inclusive stop.
+def covered_blocks(annotations: DataFrame) -> DataFrame:
+    """Frames covered by some bout, as one row per track, action and block of 64 frames.
 
-    An interval join written as ``explode(sequence(start, stop))``: its size is
-    the covered output itself; reversed bouts cover nothing.
+    Bit ``k`` of ``covered`` stands for frame ``64 * block + k``. Bouts include
+    their stop frame; reversed ones cover nothing. Bouts that overlap meet in the
+    same bits, so they add no rows of their own.
     """
     agent, target = subject_ids(F.col("agent_id"), F.col("target_id"))
+    block = lambda frame: F.floor(F.col(frame) / 64).cast("long")
     bouts = (annotations.filter(F.col("start_frame") <= F.col("stop_frame"))
-             .select("video_id", agent.alias("agent_id"), target.alias("target_id"), "action",
-                     "start_frame", "stop_frame").distinct())
-    return (bouts.select(*TRACK_KEY, "action",
-                         F.explode(F.sequence("start_frame", "stop_frame")).alias("video_frame"))
-            .distinct())
+             .select("video_id", agent.alias("agent_id"), target.alias("target_id"), "action", "start_frame", "stop_frame",
+                     F.explode(F.sequence(block("start_frame"), block("stop_frame"))).alias("block")))
+    bits = F.expr("""shiftleft(-1L, cast(greatest(start_frame - 64 * block, 0) AS int))
+                     & shiftrightunsigned(-1L, cast(63 - least(stop_frame - 64 * block, 63) AS int))""")
+    return bouts.groupBy(*TRACK_KEY, "action", "block").agg(F.bit_or(bits).alias("covered"))
 
 
 def frame_labels(track_frames: DataFrame, annotations: DataFrame) -> DataFrame:
@@ -99,15 +101,16 @@ def frame_labels(track_frames: DataFrame, annotations: DataFrame) -> DataFrame:
     ``actions``.  Declared actions get a row on every frame; an annotated but
     undeclared action gets rows only on covered frames, with label 1.
     """
-    covered = covered_frames(annotations).withColumn("_hit", F.lit(1))
-    declared = track_frames.select(*TRACK_KEY, "video_frame", F.explode("actions").alias("action"))
-    painted = (declared.join(covered, [*TRACK_KEY, "video_frame", "action"], "left")
-               .select(*TRACK_KEY, "video_frame", "action", F.coalesce("_hit", F.lit(0)).cast("int").alias("label")))
+    covered = covered_blocks(annotations)
+    place = {"block": F.floor(F.col("video_frame") / 64).cast("long")}
+    label = F.coalesce(F.getbit("covered", F.pmod("video_frame", F.lit(64))), F.lit(0)).cast("int").alias("label")
+    row = [*TRACK_KEY, "video_frame", "action", label]
+    declared = track_frames.select(*TRACK_KEY, "video_frame", F.explode("actions").alias("action")).withColumns(place)
+    painted = declared.join(covered, [*TRACK_KEY, "action", "block"], "left").select(*row)
     declared_keys = track_frames.select(*TRACK_KEY, F.explode("actions").alias("action")).distinct()
-    frames = track_frames.select(*TRACK_KEY, "video_frame")
-    extra = (covered.join(frames, [*TRACK_KEY, "video_frame"], "left_semi")
-             .join(declared_keys, [*TRACK_KEY, "action"], "left_anti")
-             .select(*TRACK_KEY, "video_frame", "action", F.lit(1).alias("label")))
+    frames = track_frames.select(*TRACK_KEY, "video_frame").withColumns(place)
+    extra = (covered.join(declared_keys, [*TRACK_KEY, "action"], "left_anti")
+             .join(frames, [*TRACK_KEY, "block"]).select(*row).filter("label = 1"))
     return painted.unionByName(extra)
 
 
