@@ -5,22 +5,21 @@
 * :func:`fallback_tiling` tiles a video's extent among declared actions.
 * :func:`number_rows` assigns gap-free 0-based row ids.
 
-All of them work per track, yet none runs a whole track in one task: row
-order comes from blocked indexing and windows from halo chunks
-(:mod:`ethospark.operators.sequence`).
+All of them work per track, yet none runs a whole track in one task: frames and
+intervals are settled in blocks, and small tables of blocks connect them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ethospark.operators.sequence import (CHUNK_ROWS, FRAME_BLOCK, chunk_window, index_rows, materialize,
-                                          own_rows, prefix_max_before, with_halo)
+from ethospark.operators.sequence import FRAME_BLOCK, index_rows, materialize
 from ethospark.operators.tracks import TRACK_KEY
 
 INTERVAL_COLS = [*TRACK_KEY, "action", "start_frame", "stop_frame"]
@@ -28,53 +27,53 @@ INTERVAL_COLS = [*TRACK_KEY, "action", "start_frame", "stop_frame"]
 
 def run_length_intervals(decided: DataFrame, value: str = "action", keys: list[str] = TRACK_KEY,
                          frame: str = "video_frame", frame_block: int = FRAME_BLOCK,
-                         chunk_rows: int = CHUNK_ROWS, keep_last_run: bool = False) -> DataFrame:
+                         keep_last_run: bool = False) -> DataFrame:
     """Maximal runs of equal ``value`` (NULL equals NULL) in frame order per track.
 
     Each run with a non-NULL value gives [first frame, first frame of the next
     run).  The track's last run has no next run and is dropped, unless
     ``keep_last_run`` closes it at its last frame + 1.
 
-    Run starts and run ends are found with a one-row halo; the k-th start of
-    a track pairs with its k-th end, both numbered with blocked indexing.
+    Frames are read once, in blocks: each block finds its own run starts. A table
+    with a row per block then tells which blocks open with a run from before, and
+    where the run that a block leaves open ends.
     """
-    rows = decided.select(*keys, frame, F.col(value).alias("_v"))
-    rows = index_rows(materialize(rows), keys, [frame], F.floor(F.col(frame) / F.lit(frame_block)))
-    halo = with_halo(rows, back=1, ahead=1, chunk_rows=chunk_rows)
-    w = chunk_window(keys)
-    marked = (halo.withColumn("_prev_rn", F.lag("rn").over(w))
-              .withColumn("_prev", F.lag("_v").over(w))
-              .withColumn("_next_rn", F.lead("rn").over(w))
-              .withColumn("_next", F.lead("_v").over(w))
-              .withColumn("_next_frame", F.lead(frame).over(w)))
-    marked = materialize(own_rows(marked))
-    is_start = F.col("_prev_rn").isNull() | ~F.col("_v").eqNullSafe(F.col("_prev"))
-    is_end = F.col("_next_rn").isNull() | ~F.col("_v").eqNullSafe(F.col("_next"))
-    block = F.floor(F.col(frame) / F.lit(frame_block))
-    starts = index_rows(marked.filter(is_start).select(*keys, frame, "_v"), keys, [frame], block, rn="_k")
-    ends = index_rows(marked.filter(is_end).select(*keys, frame, "_next_frame"), keys, [frame], block, rn="_k")
-    last_stop = F.col(f"e.{frame}") + 1 if keep_last_run else F.lit(None)
-    runs = (materialize(starts).alias("s").join(materialize(ends).alias("e"), [*keys, "_k"])
-            .select(*keys, F.col("s._v").alias(value), F.col(f"s.{frame}").alias("start_frame"),
-                    F.coalesce(F.col("e._next_frame"), last_stop).cast("int").alias("stop_frame")))
-    return runs.filter(F.col(value).isNotNull() & F.col("stop_frame").isNotNull())
-
-
-def _fold_chains(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark which of a chain's sorted intervals stay; only the last kept one is held in memory."""
-    chain, last = None, None
-    for part in parts:
-        kept, before = [], []
-        for *key, start, stop, value in zip(*[c.to_pylist() for c in part.columns]):
-            if key != chain:
-                chain, last = key, None
-            before.append(last)
-            kept.append(start >= (last["stop_frame"] if last else 0))
-            if kept[-1]:
-                last = {"start_frame": start, "stop_frame": stop, "value": value}
-        cause = pa.struct([("start_frame", pa.int32()), ("stop_frame", pa.int32()), ("value", pa.string())])
-        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(kept, pa.bool_()), pa.array(before, cause)],
-                                         [*part.schema.names, "kept", "last_kept"])
+    inside = Window.partitionBy(*keys, "_block").orderBy(frame)
+    rows = decided.select(*keys, frame, F.col(value).alias("_v"), F.floor(F.col(frame) / frame_block).cast("long").alias("_block"))
+    starts = materialize(
+        rows.withColumns({"_before": F.lag(F.struct("_v")).over(inside), "_last": F.max(frame).over(Window.partitionBy(*keys, "_block"))})
+        .filter(~F.col("_before").eqNullSafe(F.struct("_v"))).withColumn("_next", F.lead(frame).over(inside))
+        .select(*keys, "_block", frame, "_v", "_next", "_last", F.col("_before").isNull().alias("_opens")))
+
+    blocks = starts.groupBy(*keys, "_block").agg(
+        F.min_by(F.struct("_v"), frame).alias("_enter"), F.max_by(F.struct("_v"), frame).alias("_leave"),
+        F.min(frame).alias("_first"), F.min(F.when(~F.col("_opens"), F.col(frame))).alias("_turn"), F.max("_last").alias("_last"))
+    forwards = Window.partitionBy(*keys).orderBy("_block")
+    later = Window.partitionBy(*keys).orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (blocks.withColumn("_goes_on", F.col("_enter").eqNullSafe(F.lag("_leave").over(forwards)))
+              .withColumn("_end", F.when(F.col("_goes_on"), F.col("_turn")).otherwise(F.col("_first")))
+              .select(*keys, "_block", "_goes_on", F.last("_end", ignorenulls=True).over(later).alias("_end"),
+                      F.max("_last").over(Window.partitionBy(*keys)).alias("_track_end")))
+    last_stop = F.col("_track_end") + 1 if keep_last_run else F.lit(None)
+    runs = starts.join(blocks, [*keys, "_block"]).filter(~(F.col("_opens") & F.col("_goes_on")))
+    return (runs.select(*keys, F.col("_v").alias(value), F.col(frame).alias("start_frame"),
+                        F.coalesce("_next", "_end", last_stop).cast("int").alias("stop_frame"))
+            .filter(F.col(value).isNotNull() & F.col("stop_frame").isNotNull()))
+
+
+def _following(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Index of the interval kept after each of some sorted ones; their count if there is none."""
+    return np.maximum(np.searchsorted(start, stop), np.arange(1, len(start) + 1))
+
+
+def _last_kept(following: np.ndarray) -> np.ndarray:
+    """Index of the last interval kept when each is the first one, found by doubling the steps taken."""
+    n = len(following)
+    jump, last = np.append(following, n), np.arange(n + 1)
+    while (jump[:n] < n).any():
+        last = np.where(jump < n, last[jump], last)
+        jump = jump[jump]
+    return last[:n]
 
 
 def mark_overlaps(intervals: DataFrame, keys: list[str] = TRACK_KEY, frame_block: int = FRAME_BLOCK,
@@ -82,28 +81,60 @@ def mark_overlaps(intervals: DataFrame, keys: list[str] = TRACK_KEY, frame_block
     """Visit a track's intervals by (start, stop, action); ``kept`` are those starting at or
     after the last kept stop (0 before any).  Touching intervals stay.
 
-    ``last_kept`` is the kept interval of the same overlap chain that came before, if any.
+    ``last_kept`` is the interval kept before, if any.
 
-    The fold is sequential only inside an overlap chain: wherever the max stop
-    of all earlier intervals is at or before an interval's start, no earlier
-    choice can affect it or anything after it.  Chains are found with a
-    blocked prefix max; each is sorted by Spark and read once.
+    What is kept depends on all earlier choices, yet a block of intervals can be
+    settled by itself for every stop it may be entered with. These tables, mostly
+    a row or two long, are followed from block to block; then each block marks its
+    own intervals. One bout that covers a whole recording changes nothing in that.
     """
     order = ["start_frame", "stop_frame", value]
-    iv = materialize(intervals.select(*keys, *order))
-    block = F.floor(F.col("start_frame") / F.lit(frame_block))
-    iv = materialize(prefix_max_before(iv, keys, order, block, "stop_frame", "_reach"))
-    iv = iv.withColumn("_new", F.col("_reach").isNull() | (F.col("_reach") <= F.col("start_frame")))
-    iv = materialize(index_rows(iv, keys, order, block, rn="_pos"))
-    # A row belongs to the chain whose head is the latest head at or before it.
-    head_of = prefix_max_before(
-        iv.withColumn("_h", F.when(F.col("_new"), F.col("_pos"))), keys, ["_pos"],
-        F.floor(F.col("_pos") / F.lit(frame_block)), "_h", "_h_before")
-    chains = (head_of.select(*keys, F.coalesce("_h", "_h_before").alias("_head"), *order)
-              .repartition(*keys, "_head").sortWithinPartitions(*keys, "_head", *order))
-    schema = T.StructType(list(chains.schema.fields)).add("kept", "boolean").add(
-        "last_kept", T.StructType().add("start_frame", "integer").add("stop_frame", "integer").add("value", "string"))
-    return chains.mapInArrow(_fold_chains, schema).drop("_head")
+    rows = materialize(intervals.select(*keys, *order, F.floor(F.col("start_frame") / frame_block).cast("long").alias("_block")))
+    own = [f for f in rows.schema.fields if f.name in keys]
+    bout = T.StructType().add("start_frame", "integer").add("stop_frame", "integer").add("value", "string")
+    block = T.StructType([*own, T.StructField("_block", T.LongType())])
+    arrow_bout = pa.struct([("start_frame", pa.int32()), ("stop_frame", pa.int32()), ("value", pa.string())])
+
+    def sorted_bouts(table: pa.Table) -> tuple[pa.Table, list[dict], np.ndarray]:
+        table = table.sort_by([(c, "ascending") for c in order])
+        bouts = [dict(zip(bout.names, v)) for v in zip(*[table[c].to_pylist() for c in order])]
+        return table, bouts, _following(table["start_frame"].to_numpy(), table["stop_frame"].to_numpy())
+
+    def ways_through(table: pa.Table) -> pa.Table:
+        """The last interval kept in a block for each stop before it: for stops up to ``entry[k]`` it is ``exit[k]``."""
+        table, bouts, following = sorted_bouts(table)
+        last = _last_kept(following)
+        turns = np.flatnonzero(np.append(last[1:] != last[:-1], True))
+        at = pa.array([[bouts[k]["start_frame"] for k in turns]], pa.list_(pa.int32()))
+        return table.select(block.names).slice(0, 1).append_column("entry", at).append_column(
+            "exit", pa.array([[bouts[last[k]] for k in turns]], pa.list_(arrow_bout)))
+
+    def follow(table: pa.Table) -> pa.Table:
+        """The last interval kept before each block of a track; one short row in and out per block."""
+        table, last, before = table.sort_by("_block"), None, []
+        for entry, leave in zip(table["entry"].to_pylist(), table["exit"].to_pylist()):
+            before.append(last)
+            way = bisect_left(entry, last["stop_frame"] if last else 0)
+            last = leave[way] if way < len(entry) else last
+        return table.select(block.names).append_column("_before", pa.array(before, arrow_bout))
+
+    def mark(table: pa.Table) -> pa.Table:
+        table, bouts, following = sorted_bouts(table)
+        before = table["_before"][0].as_py()
+        kept, latest = np.zeros(len(bouts), bool), []
+        k = int(np.searchsorted(table["start_frame"].to_numpy(), before["stop_frame"] if before else 0))
+        while k < len(bouts):
+            kept[k], k = True, following[k]
+        for stays, this in zip(kept, bouts):
+            latest.append(before)
+            before = this if stays else before
+        return table.select([*keys, *order]).append_column("kept", pa.array(kept)).append_column("last_kept", pa.array(latest, arrow_bout))
+
+    ways = rows.groupBy(*keys, "_block").applyInArrow(
+        ways_through, T.StructType([*block.fields]).add("entry", T.ArrayType(T.IntegerType())).add("exit", T.ArrayType(bout)))
+    entered = ways.groupBy(*keys).applyInArrow(follow, T.StructType([*block.fields]).add("_before", bout))
+    result = T.StructType([f for c in [*keys, *order] for f in rows.schema.fields if f.name == c]).add("kept", "boolean").add("last_kept", bout)
+    return rows.join(entered, [*keys, "_block"]).groupBy(*keys, "_block").applyInArrow(mark, result)
 
 
 def greedy_overlap_removal(intervals: DataFrame, keys: list[str] = TRACK_KEY,

@@ -84,25 +84,6 @@ def index_rows(df: DataFrame, keys: list[str], order: list[str], block: F.Column
             .drop("_block", "_offset"))
 
 
-def prefix_max_before(df: DataFrame, keys: list[str], order: list[str], block: F.Column,
-                      value: str, out: str) -> DataFrame:
-    """Max of ``value`` over the rows strictly before each row, in parallel.
-
-    Same blocking scheme as :func:`index_rows`: block maxima are prefix-maxed
-    over the small block table and combined with the running max inside the
-    row's own block.
-    """
-    blocked = df.withColumn("_block", block)
-    tops = blocked.groupBy(*keys, "_block").agg(F.max(value).alias("_top"))
-    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    tops = tops.select(*keys, "_block", F.max("_top").over(before).alias("_carry"))
-    inside = (Window.partitionBy(*keys, "_block").orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    return (blocked.join(tops, [*keys, "_block"])
-            .withColumn(out, F.greatest(F.col("_carry"), F.max(value).over(inside)))
-            .drop("_block", "_carry"))
-
-
 def with_halo(df: DataFrame, back: int, ahead: int, chunk_rows: int = CHUNK_ROWS,
               rn: str = "rn") -> DataFrame:
     """Assign rows to chunks, duplicating context rows into neighbour chunks.

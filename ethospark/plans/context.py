@@ -97,8 +97,7 @@ class Job:
         return scores.thresholded_argmax(sc, self.videos, self.t.saved_thresholds)
 
     def decoded(self, split: str | None = None, observation=None) -> DataFrame:
-        runs = intervals.run_length_intervals(self.decided(split), frame_block=self.frame_block,
-                                              chunk_rows=self.chunk_rows)
+        runs = intervals.run_length_intervals(self.decided(split), frame_block=self.frame_block)
         return intervals.greedy_overlap_removal(runs, frame_block=self.frame_block, observation=observation)
 
     @cached_property

@@ -205,7 +205,7 @@ def thresholded_argmax(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_length_intervals(spark: SparkSession, folder: str) -> DataFrame:
     j = Job(spark, folder)
-    return intervals.run_length_intervals(j.decided(), frame_block=j.frame_block, chunk_rows=j.chunk_rows)
+    return intervals.run_length_intervals(j.decided(), frame_block=j.frame_block)
 
 
 def frame_f1(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,7 +336,7 @@ def proximity_episodes_frames(videos: DataFrame, keypoints_df: DataFrame) -> Dat
 
 def proximity_episodes_of(job: Job) -> DataFrame:
     p = centre_distance(job.pair).select(*TRACK_KEY, "video_frame", band_of(F.col("_d")).alias("band"))
-    return intervals.run_length_intervals(p, value="band", frame_block=job.frame_block, chunk_rows=job.chunk_rows)
+    return intervals.run_length_intervals(p, value="band", frame_block=job.frame_block)
 
 
 def proximity_episodes(spark: SparkSession, folder: str) -> DataFrame:

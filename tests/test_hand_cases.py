@@ -20,13 +20,35 @@ def test_run_length_drops_no_action_and_last_run(spark):
     acts = ["a", "a", None, "b", "b", "a"]
     df = spark.createDataFrame([(1, "mouse1", "self", i, a) for i, a in enumerate(acts)],
                                f"{TRACK}, video_frame int, action string")
-    for chunk in (2, 3, 1 << 17):
-        got = intervals.run_length_intervals(df, frame_block=2, chunk_rows=chunk).orderBy("start_frame").collect()
+    for block in (1, 2, 3, 1 << 16):
+        got = intervals.run_length_intervals(df, frame_block=block).orderBy("start_frame").collect()
         assert [(r.action, r.start_frame, r.stop_frame) for r in got] == [("a", 0, 2), ("b", 3, 5)]
     kept = intervals.run_length_intervals(df, keep_last_run=True).orderBy("start_frame").collect()
     assert [(r.action, r.start_frame, r.stop_frame) for r in kept][-1] == ("a", 5, 6)
 
 
+def test_run_length_on_random_tracks(spark):
+    import random
+    from itertools import groupby
+    rng = random.Random(2)
+    rows, want = [], {False: [], True: []}
+    for track in range(12):
+        frames = sorted(rng.sample(range(300), rng.choice((1, 20, 200))))
+        acts = [a for _ in frames for a in [rng.choice(["a", "b", None])] * rng.choice((1, 1, 4, 60))][:len(frames)]
+        rows += [(1, f"mouse{track}", "self", f, a) for f, a in zip(frames, acts)]
+        runs = [(a, [f for f, _ in run]) for a, run in groupby(zip(frames, acts), key=lambda x: x[1])]
+        stops = [run[0] for _, run in runs[1:]]
+        for keep_last in want:
+            ends = stops + [frames[-1] + 1] * keep_last
+            want[keep_last] += [(f"mouse{track}", a, run[0], stop) for (a, run), stop in zip(runs, ends) if a]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, f"{TRACK}, video_frame int, action string")
+    for block in (7, 1 << 16):
+        for keep_last, expected in want.items():
+            got = intervals.run_length_intervals(df, frame_block=block, keep_last_run=keep_last)
+            assert sorted((r.agent_id, r.action, r.start_frame, r.stop_frame) for r in got.collect()) == sorted(expected)
+
+
 def test_run_length_never_merges_tracks(spark):
     rows = [(1, "mouse1", "self", 0, "a"), (1, "mouse1", "self", 1, "a"),
             (1, "mouse2", "self", 2, "a"), (1, "mouse2", "self", 3, "b")]
@@ -49,22 +71,25 @@ def test_greedy_matches_sequential_fold_on_random_intervals(spark):
     import random
     rng = random.Random(7)
     rows = []
-    for track in range(5):
-        for _ in range(60):
-            s = rng.randrange(0, 300)
-            rows.append((1, f"mouse{track}", "self", rng.choice("abc"), s, s + rng.randrange(1, 40)))
+    for track in range(8):
+        for _ in range(80):
+            s = rng.randrange(-5, 300)
+            rows.append((1, f"mouse{track}", "self", rng.choice("abc"), s, s + rng.choice((1, 2, 5, 40, 90))))
+    # Bouts that cover a whole track, first kept and then not.
+    rows += [(1, "mouse0", "self", "a", 0, 400), (1, "mouse1", "self", "a", 3, 400), (1, "mouse1", "self", "a", 0, 4)]
     rows = sorted(set(rows))
     df = spark.createDataFrame(rows, f"{TRACK}, action string, start_frame int, stop_frame int")
-    got = sorted((r.agent_id, r.action, r.start_frame, r.stop_frame)
-                 for r in intervals.greedy_overlap_removal(df, frame_block=16).collect())
     want = []
     for track in sorted({r[1] for r in rows}):
-        last = 0
+        last = None
         for r in sorted((r for r in rows if r[1] == track), key=lambda r: (r[4], r[5], r[3])):
-            if r[4] >= last:
-                want.append((r[1], r[3], r[4], r[5]))
-                last = r[5]
-    assert got == sorted(want)
+            stays = r[4] >= (last[1] if last else 0)
+            want.append((r[1], r[3], r[4], r[5], stays, last))
+            last = (r[4], r[5], r[3]) if stays else last
+    for frame_block in (16, 1 << 16):
+        got = [(r.agent_id, r.action, r.start_frame, r.stop_frame, r.kept, r.last_kept and tuple(r.last_kept))
+               for r in intervals.mark_overlaps(df, frame_block=frame_block).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
 
 
 def test_fallback_tiling_splits_evenly(spark):
