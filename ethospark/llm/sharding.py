@@ -8,8 +8,8 @@ equally large however the values are distributed.
 Medians are found for all nodes of a level at once from weighted histograms
 that are narrowed step by step; one row per node reaches the driver. A row's
 place in a dimension is its value plus a fraction fixed by its text, so equal
-texts stay together. Only a group of copies that is itself large against a
-shard is spread by row key.
+texts stay together. Only a group of copies that outweighs a whole shard is
+spread by row key, as no shard can hold it.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def _medians(rows: DataFrame, spans: DataFrame) -> DataFrame:
     by_bin = Window.partitionBy("node").orderBy("bin")
     width = F.greatest((F.col("high") - F.col("low")) / BINS, F.lit(1e-12))
     place = F.least(F.floor((F.col("place") - F.col("low")) / width), F.lit(BINS - 1))
-    sums = (rows.join(spans, "node").filter(F.col("place").between(F.col("low"), F.col("high")))
+    sums = (rows.join(F.broadcast(spans), "node").filter(F.col("place").between(F.col("low"), F.col("high")))
             .groupBy("node", "need", place.alias("bin"))
             .agg(F.sum("size").alias("size"), F.min("place").alias("low"), F.max("place").alias("high"))
             .withColumn("upto", F.sum("size").over(by_bin))
@@ -59,7 +59,7 @@ def split_nodes(rows: DataFrame, dims: list[str]) -> DataFrame:
     chosen = spark.createDataFrame(nodes.select("node", choice.alias("dim"), "_bytes").collect(),
                                    "node long, dim int, _bytes long")
     value = F.element_at(F.array(*dims), F.col("dim") + 1)
-    placed = rows.join(chosen, "node").withColumn("place", value)
+    placed = rows.join(F.broadcast(chosen), "node").withColumn("place", value)
     spans = [r.asDict() for r in placed.groupBy("node").agg(
         (F.first("_bytes") / 2).alias("need"), F.min("place").alias("low"), F.max("place").alias("high")).collect()]
     narrow = "node long, need double, low double, high double"
@@ -79,26 +79,26 @@ def split_nodes(rows: DataFrame, dims: list[str]) -> DataFrame:
                 takes = found["need"] * 2 >= found["size"] or below is None
                 cuts[found["node"]] = found["low"] if takes else below
     table = spark.createDataFrame(list(cuts.items()), "node long, cut double")
-    return (placed.join(table, "node")
+    return (placed.join(F.broadcast(table), "node")
             .withColumn("node", F.col("node") * 2 + (F.col("place") > F.col("cut")).cast("long"))
             .drop("dim", "_bytes", "place", "cut"))
 
 
 def shard_by_tree(rows: DataFrame, dims: list[str], target_bytes: float, key: str = "doc_id",
-                  group: str = "text_hash", heavy: float = 0.05) -> DataFrame:
+                  group: str = "text_hash") -> DataFrame:
     """Add ``shard`` and ``slot`` to rows with ``size`` and whole-number columns ``dims``.
 
     The bytes are halved until they reach ``target_bytes``, so the shards
     number a power of two. Rows with equal ``group`` and dimensions share a
-    shard, unless together they exceed ``heavy`` of a shard; at most
-    ``shards / heavy`` groups do. ``slot`` numbers a shard's rows from 0 in key
+    shard, unless together they outweigh it; there are fewer such groups than
+    shards. ``slot`` numbers a shard's rows from 0 in key
     order, null keys first. Rows with a repeated or null key are placed like all
     others. Null dimensions count as 0. An empty table stays empty.
     """
     rows = stored(rows.withColumn("_row", F.monotonically_increasing_id()))
     total = rows.agg(F.sum("size")).first()[0] or 0
     levels = max(0, ceil(log2(max(total / target_bytes, 1)) - 0.01)) if total else 0
-    large = (rows.groupBy(group).agg(F.sum("size").alias("_all")).filter(F.col("_all") > heavy * target_bytes)
+    large = (rows.groupBy(group).agg(F.sum("size").alias("_all")).filter(F.col("_all") > target_bytes)
              .select(group, F.lit(True).alias("_large")))
     # Rows with equal keys are told apart by their number, at a finer scale.
     apart = _fraction(F.col(key)) + F.pmod(F.xxhash64("_row"), F.lit(1 << 14)) / float(1 << 34)

@@ -71,9 +71,24 @@ def test_shards_are_equal_and_whole(docs_table):
         own = [r for r in placed if r.shard == shard]
         assert abs(sum(r["size"] for r in own) - total / 8) < 0.03 * total / 8
         assert sorted(r.slot for r in own) == list(range(len(own)))
+    assert len({r.shard for r in placed if texts[r.doc_id] == "same text"}) == 1
     assert sharding.shard_by_tree(rows.filter("false"), ["lines"], 10.0).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_outweigh_it(docs_table):
+    rng = random.Random(4)
+    texts = [f"text {i} " + "word " * rng.randint(0, 80) for i in range(400)]
+    copies = [[t] * rng.choice((2, 3, 10)) for t in texts[:40]] + [["long " * 700] * 4, ["too much " * 20] * 400]
+    texts += [t for group in copies for t in group]
+    target = sum(len(t) + 1 for t in texts) / 8
+    placed = sharding.shard_by_tree(sharding.measure(docs_table(list(enumerate(texts)))), ["magnitude", "lines"], target).collect()
+    shards = {}
+    for r in placed:
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert {len(t) * texts.count(t) > target for t, found in shards.items() if len(found) > 1} == {True}
+    assert len(shards) == len(set(texts)) and len(placed) == len(texts)
+
+
 def test_rows_without_a_key_of_their_own_are_placed_once(docs_table):
     rows = [(None, f"no key {i}") for i in range(50)] + [(7, f"text {i}") for i in range(50)] + [(None, "copy")] * 300
     measured = sharding.measure(docs_table(rows + [(i, "x" * i) for i in range(100, 150)]))
