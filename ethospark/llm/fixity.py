@@ -67,12 +67,14 @@ def differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     """Records that differ between two trees: ``changed``, ``missing`` or ``extra`` in the second.
 
     Goes down level by level and looks only below ranges whose digests differ.
-    Several records at one offset are compared as one set. Equal trees give no
-    rows, and so do empty ones.
+    Damage that changes a record's length moves all records behind it in the
+    archive; those are recognised by their digests and not reported. ``offset`` is
+    the record's place in the first tree, or in the second if it is extra. Equal
+    trees give no rows, and so do empty ones.
     """
     def at(tree: DataFrame, level: int, side: str) -> DataFrame:
         return (tree.filter(F.col("level") == level).groupBy("archive", "place")
-                .agg(F.array_join(F.sort_array(F.collect_list("digest")), " ").alias(side)))
+                .agg(F.sort_array(F.collect_list("digest")).alias(side)))
 
     suspects = None
     for level in range(LEVELS, -1, -1):
@@ -84,5 +86,20 @@ def differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
         found = sides[0].join(sides[1], ["archive", "place"], "full").filter(~F.col("ours").eqNullSafe(F.col("theirs")))
         found = stored(found)
         suspects = found.select("archive", F.col("place").alias("_parent"))
+    return _without_moved(found)
+
+
+def _without_moved(found: DataFrame) -> DataFrame:
+    """Drop records that only moved, and pair what is left between the same unharmed neighbours."""
+    each = [found.select("archive", "place", F.lit(side).alias("side"), F.explode(side).alias("digest")) for side in ("ours", "theirs")]
+    copy = Window.partitionBy("archive", "side", "digest").orderBy("place")
+    both = Window.partitionBy("archive", "digest", "copy")
+    in_order = Window.partitionBy("archive", "side").orderBy("place", "digest")
+    records = (each[0].unionByName(each[1]).withColumn("copy", F.row_number().over(copy))
+               .withColumn("moved", F.count("*").over(both) == 2)
+               .withColumn("gap", F.count(F.when(F.col("moved"), 1)).over(in_order)).filter("not moved"))
+    records = stored(records.withColumn("k", F.row_number().over(Window.partitionBy("archive", "side", "gap").orderBy("place", "digest"))))
+    side = lambda name: records.filter(F.col("side") == name).select("archive", "gap", "k", F.col("place").alias(f"{name}_at"), F.col("digest").alias(name))
     kind = F.when(F.col("theirs").isNull(), "missing").when(F.col("ours").isNull(), "extra").otherwise("changed")
-    return found.select("archive", F.col("place").alias("offset"), kind.alias("kind"), "ours", "theirs")
+    return (side("ours").join(side("theirs"), ["archive", "gap", "k"], "full")
+            .select("archive", F.coalesce("ours_at", "theirs_at").alias("offset"), kind.alias("kind"), "ours", "theirs"))

@@ -1,3 +1,4 @@
+import hashlib
 import random
 import zlib
 
@@ -133,3 +134,24 @@ def test_damaged_records_are_located(spark):
     last = fixity.differing(whole, tree(records.filter("id <> 3998"))).collect()
     assert [(r.archive, r.kind) for r in last] == [(0, "missing")]
     assert fixity.differing(tree(records.filter("false")), whole).filter("kind = 'extra'").count() > 0
+
+
+def test_damage_that_moves_later_records_is_one_finding(spark):
+    # Records of two archives, damaged on purpose; some are equal.
+    rows = [(i, i % 2, f"record {i} " + "x" * (i * 37 % 900)) for i in range(600)] + [(700 + i, 0, "equal") for i in range(5)]
+    frame = lambda rows: spark.createDataFrame(rows, "id long, file long, body string")
+    tree = lambda rows: fixity.hash_tree(fixity.locate_records(frame(rows), "file", "id", "body"))
+    whole, body = tree(rows), {i: b for i, _, b in rows}
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+
+    def found(change, extra=()):
+        damaged = [(i, f, change.get(i, b)) for i, f, b in rows if change.get(i, b) is not None] + list(extra)
+        return sorted((r.archive, r.kind, r.ours, r.theirs) for r in fixity.differing(whole, tree(damaged)).collect())
+
+    assert found({10: None}) == [(0, "missing", digest(body[10]), None)]
+    assert found({10: body[10][:-1]}) == [(0, "changed", digest(body[10]), digest(body[10][:-1]))]
+    assert found({}, [(11, 1, "new")]) == [(1, "extra", None, digest("new"))]
+    assert found({702: None}) == [(0, "missing", digest("equal"), None)]
+    several = {20: None, 100: "short", 300: body[300] + "!", 301: "y"}
+    assert found(several) == sorted(
+        (i % 2, "changed" if b else "missing", digest(body[i]), b and digest(b)) for i, b in several.items())
