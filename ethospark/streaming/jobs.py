@@ -55,7 +55,7 @@ def publish_keypoints(spark: SparkSession, root: str) -> DataFrame:
     A key whose rows disagree is quarantined whole, whichever batches they came in.
     """
     lay = Layout(root)
-    return ingest_keypoints(spark, landing.landed(spark, lay.landing, KEYPOINTS).drop("batch_id"), lay.output)
+    return ingest_keypoints(spark, landing.landed(spark, lay.landing, KEYPOINTS), lay.output)
 
 
 # ---------------------------------------------------------------- scores
@@ -84,8 +84,8 @@ def interval_decoding(spark: SparkSession, source: str, root: str, videos: DataF
     compute = _decode(videos, saved_thresholds)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = landing.land(batch, batch_id, lay.landing, SCORE_COLS)
-        all_rows = landing.landed(spark, lay.landing, FRAME_SCORES).drop("batch_id")
+        fresh, shards = landing.land(batch, batch_id, lay.landing, SCORE_COLS)
+        all_rows = landing.landed(spark, lay.landing, FRAME_SCORES, shards)
         landing.refresh(spark, batch_id, fresh, all_rows, TRACK_KEY, compute, lay.output)
 
     landing.run_stream(source_stream(spark, source, FRAME_SCORES, files_per_batch), handle, lay.checkpoint,
@@ -123,9 +123,9 @@ def score_arrivals(spark: SparkSession, source: str, root: str, files_per_batch:
     lay = Layout(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = landing.land(batch, batch_id, lay.landing, SCORE_COLS)
+        fresh, shards = landing.land(batch, batch_id, lay.landing, SCORE_COLS)
         touched = fresh.withColumn("hour", hour_of("scored_at"))
-        all_rows = (landing.landed(spark, lay.landing, FRAME_SCORES).drop("batch_id")
+        all_rows = (landing.landed(spark, lay.landing, FRAME_SCORES, shards)
                     .withColumn("hour", hour_of("scored_at")))
         landing.refresh(spark, batch_id, touched, all_rows, ["video_id", "hour"],
                         lambda r: hourly_counts(r.drop("hour")), lay.output)
@@ -156,8 +156,8 @@ def proximity_episodes_stream(spark: SparkSession, source: str, root: str, video
     lay = Layout(root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = landing.land(clean_keypoints(batch), batch_id, lay.landing, KEYPOINT_COLS)
-        all_rows = landing.landed(spark, lay.landing, KEYPOINTS).drop("batch_id")
+        fresh, shards = landing.land(clean_keypoints(batch), batch_id, lay.landing, KEYPOINT_COLS)
+        all_rows = landing.landed(spark, lay.landing, KEYPOINTS, shards)
         landing.refresh(spark, batch_id, fresh, all_rows, ["video_id"], lambda r: episodes(videos, r), lay.output)
 
     landing.run_stream(source_stream(spark, source, KEYPOINTS, files_per_batch), handle, lay.checkpoint,

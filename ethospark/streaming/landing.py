@@ -4,15 +4,16 @@ Every micro-batch (``foreachBatch``) does two idempotent writes keyed by the
 batch id:
 
 1. **land**: the batch's distinct rows that no earlier batch landed are
-   written to ``{landing}/batch_id={id}``.  A replayed batch (after a crash
-   between the write and the commit of the streaming checkpoint) rewrites
-   the same folder, so nothing is lost or doubled.
+   written to ``{landing}/batch_id={id}``, in folders by a hash of the video.  A
+   replayed batch (after a crash between the write and the commit of the
+   streaming checkpoint) rewrites the same folder, so nothing is lost or doubled.
 2. **refresh**: the result groups the batch touched (tracks, videos, hours)
    are recomputed from *all* landed rows of those groups and written to
    ``{output}/batch_id={id}``.  Late rows are therefore handled exactly.
 
 The current result is, per group, the rows of the latest batch that
-refreshed it (:func:`latest`).  Progress lives in the stream checkpoint
+refreshed it (:func:`latest`).  Both steps read only the landed folders of
+videos that the batch holds, so a batch costs as much as its own videos do.  Progress lives in the stream checkpoint
 folder; restarting the query with the same folders resumes where it stopped.
 """
 
@@ -26,6 +27,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Folders that each batch's rows are dealt to by video.
+SHARDS = 64
+
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
@@ -35,24 +39,33 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], full)
 
 
-def landed(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
-    return _read(spark, landing, schema)
+def landed(spark: SparkSession, landing: str, schema: T.StructType, shards: list[int] | None = None,
+           before: int | None = None) -> DataFrame:
+    """Rows landed so far: all, or those of some ``shards`` and of batches ``before`` one."""
+    rows = _read(spark, landing, T.StructType([*schema.fields, T.StructField("shard", T.IntegerType())]))
+    if shards is not None:
+        rows = rows.filter(F.col("shard").isin(shards))
+    if before is not None:
+        rows = rows.filter(F.col("batch_id") < before)
+    return rows.select(*schema.names)
 
 
-def land(batch: DataFrame, batch_id: int, landing: str, cols: list[str]) -> DataFrame:
-    """Write the batch's new distinct rows; return them."""
+def land(batch: DataFrame, batch_id: int, landing: str, cols: list[str]) -> tuple[DataFrame, list[int]]:
+    """Write the batch's new distinct rows; return them and the shards that the batch belongs to."""
     spark = batch.sparkSession
     rows = batch.select(*cols).distinct()
     schema = rows.schema
-    before = landed(spark, landing, schema).filter(F.col("batch_id") < batch_id).select(*cols)
+    shard = F.pmod(F.xxhash64("video_id"), F.lit(SHARDS)).cast("int").alias("shard")
+    shards = [r["shard"] for r in batch.select(shard).distinct().collect()]
+    before = landed(spark, landing, schema, shards, batch_id)
     cond = None
     for c in cols:
         term = rows[c].eqNullSafe(before[c])
         cond = term if cond is None else cond & term
     fresh = rows.join(before, cond, "left_anti")
     path = os.path.join(landing, f"batch_id={batch_id}")
-    fresh.write.mode("overwrite").parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    fresh.select("*", shard).write.mode("overwrite").partitionBy("shard").parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*cols), shards
 
 
 def refresh(spark: SparkSession, batch_id: int, touched: DataFrame, all_rows: DataFrame, group_cols: list[str],

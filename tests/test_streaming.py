@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
+from ethospark.plans import queries
 from ethospark.sources.ingest import ingest_keypoints
 from ethospark.sources.tables import KEYPOINTS, Tables
-from ethospark.streaming import jobs
+from ethospark.streaming import jobs, landing
 
 
 def test_keypoints_arriving_in_parts(spark, odd, tmp_path):
@@ -30,6 +31,39 @@ def test_keypoints_arriving_in_parts(spark, odd, tmp_path):
     assert found.join(clash, key, "left_semi").count() == 0
 
 
+def test_streams_equal_one_pass_over_all_rows(spark, sf_small, tmp_path):
+    t = Tables(spark, sf_small)
+    for name, table in (("scores", t.frame_scores), ("keypoints", t.keypoints)):
+        # Each file holds some of the videos, so that later batches leave the others alone.
+        table.repartition(4, "video_id").union(table.limit(50)).write.parquet(f"{tmp_path}/{name}")
+    for limit in (2, None):
+        jobs.interval_decoding(spark, f"{tmp_path}/scores", f"{tmp_path}/intervals", t.videos, t.saved_thresholds, max_batches=limit)
+        jobs.score_arrivals(spark, f"{tmp_path}/scores", f"{tmp_path}/hours", max_batches=limit)
+        jobs.proximity_episodes_stream(spark, f"{tmp_path}/keypoints", f"{tmp_path}/episodes", t.videos, queries.proximity_episodes_frames,
+                                       max_batches=limit)
+    pairs = [(jobs.decoded_intervals(spark, f"{tmp_path}/intervals"), queries.run_length_intervals(spark, sf_small)),
+             (jobs.hourly_arrivals(spark, f"{tmp_path}/hours"), jobs.hourly_counts(t.frame_scores)),
+             (jobs.proximity_episodes_table(spark, f"{tmp_path}/episodes"), queries.proximity_episodes(spark, sf_small))]
+    for got, want in pairs:
+        rows = sorted(map(tuple, want.collect()), key=str)
+        assert sorted(map(tuple, got.select(want.columns).collect()), key=str) == rows and rows
+
+
+def test_a_batch_reads_only_the_folders_of_its_videos(spark, tmp_path):
+    path = str(tmp_path / "landing")
+    rows = lambda videos: spark.createDataFrame([(v, i) for v in videos for i in range(3)], "video_id long, n int")
+    landing.land(rows(range(40)), 0, path, ["video_id", "n"])
+    fresh, shards = landing.land(rows([3, 99]), 1, path, ["video_id", "n"])
+    assert {r.video_id for r in fresh.collect()} == {99} and len(shards) <= 2
+    assert landing.landed(spark, path, fresh.schema).count() == 123
+    # A file that cannot be read, in a folder of other videos, must stay closed.
+    other = next(k for k in range(landing.SHARDS) if k not in shards)
+    folder = tmp_path / "landing" / "batch_id=0" / f"shard={other}"
+    folder.mkdir(exist_ok=True)
+    (folder / "part-9.parquet").write_text("not a table")
+    assert {3, 99} <= {r.video_id for r in landing.landed(spark, path, fresh.schema, shards).collect()}
+
+
 def test_hours_do_not_shift_with_the_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
