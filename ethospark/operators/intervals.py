@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ethospark.operators.catalog import BEHAVIOUR_VOCABULARY_SQL
 from ethospark.operators.sequence import FRAME_BLOCK, index_rows, materialize
 from ethospark.operators.tracks import TRACK_KEY
 
@@ -220,3 +221,24 @@ walk AS (
    AND i.k = w.k + 1)
 SELECT video_id, agent_id, target_id, action, start_frame, stop_frame FROM walk WHERE kept
 """
+
+
+DECODED_INTERVALS_SQL = f"""
+WITH e AS (SELECT DISTINCT video_id, lab_id FROM videos
+           WHERE split = 'test' AND NOT starts_with(lab_id, 'ARCHIVE22_') AND behaviors_labeled IS NOT NULL),
+r AS (SELECT * FROM ({RUN_LENGTH_INTERVALS_SQL}) WHERE video_id IN (SELECT video_id FROM e)),
+x AS (SELECT video_id, min(video_frame) AS s, max(video_frame) + 1 AS e FROM keypoints
+      WHERE video_id IN (SELECT video_id FROM e) AND video_id NOT IN (SELECT video_id FROM r) GROUP BY 1),
+v AS (SELECT *, row_number() OVER (PARTITION BY video_id, agent, target ORDER BY action COLLATE "C") - 1 AS i,
+             count(*) OVER (PARTITION BY video_id, agent, target) AS k FROM (SELECT DISTINCT * FROM ({BEHAVIOUR_VOCABULARY_SQL}))),
+t AS (SELECT video_id, agent, target, action, s + i * ceil((e - s) / k) AS a, least(s + (i + 1) * ceil((e - s) / k), e) AS b
+      FROM x JOIN v USING (video_id)),
+u AS (SELECT * FROM r UNION ALL SELECT video_id, agent, target, action, CAST(a AS INT), CAST(b AS INT) FROM t WHERE a < b)
+SELECT row_number() OVER (ORDER BY video_id, agent_id COLLATE "C", target_id COLLATE "C", start_frame) - 1 AS row_id, * FROM u
+"""
+
+VIDEOS_WITHOUT_PREDICTIONS_SQL = f"""
+SELECT DISTINCT video_id, lab_id FROM videos
+WHERE split = 'test' AND NOT starts_with(lab_id, 'ARCHIVE22_') AND behaviors_labeled IS NOT NULL
+  AND video_id NOT IN (SELECT video_id FROM ({RUN_LENGTH_INTERVALS_SQL}))
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ethospark.operators.catalog import EXCLUDED_LAB_PREFIX, distinct_videos, kind_of
-from ethospark.operators.tracks import TRACK_KEY, mouse_label
+from ethospark.operators.tracks import PAIR_TRACKS_SQL, SINGLE_TRACKS_SQL, TRACK_KEY, mouse_label
 
 
 def subject_ids(agent: F.Column, target: F.Column) -> tuple[F.Column, F.Column]:
@@ -150,3 +150,19 @@ SELECT lab_id, CASE WHEN agent_id = target_id THEN 'single' ELSE 'pair' END AS k
        sum(stop_frame - start_frame + 1) / count(*) AS mean_frames
 FROM a GROUP BY 1, 2, 3
 """
+
+
+FRAME_LABELS_SQL = f"""
+WITH t AS (SELECT * FROM (({SINGLE_TRACKS_SQL}) UNION ALL ({PAIR_TRACKS_SQL}))
+           WHERE video_id IN (SELECT video_id FROM videos WHERE split = 'train') AND video_id IN (SELECT video_id FROM annotation_files)),
+b AS (SELECT DISTINCT video_id, 'mouse' || agent_id AS agent_id,
+             CASE WHEN target_id = agent_id THEN 'self' ELSE 'mouse' || target_id END AS target_id, action, start_frame, stop_frame
+      FROM annotations WHERE start_frame <= stop_frame),
+h AS (SELECT DISTINCT t.video_id, t.agent_id, t.target_id, t.video_frame, b.action, list_contains(t.actions, b.action) AS declared
+      FROM t JOIN b ON t.video_id = b.video_id AND t.agent_id = b.agent_id AND t.target_id = b.target_id
+       AND t.video_frame BETWEEN b.start_frame AND b.stop_frame),
+d AS (SELECT video_id, agent_id, target_id, video_frame, unnest(actions) AS action FROM t)
+SELECT d.*, CAST(h.action IS NOT NULL AS INT) AS label
+FROM d LEFT JOIN h USING (video_id, agent_id, target_id, video_frame, action)
+UNION ALL SELECT video_id, agent_id, target_id, video_frame, action, 1 FROM h WHERE NOT declared
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ethospark.operators.catalog import behaviour_vocabulary
+from ethospark.operators.catalog import BEHAVIOUR_VOCABULARY_SQL, behaviour_vocabulary
 
 TRACK_KEY = ["video_id", "agent_id", "target_id"]
 
@@ -74,3 +74,28 @@ def pair_tracks(pose: DataFrame, videos: DataFrame) -> DataFrame:
 
 def track_rows_out(tracks: DataFrame) -> DataFrame:
     return tracks.select("video_id", "agent_id", "target_id", "video_frame", "actions")
+
+
+ELIGIBLE_FRAMES_SQL = f"""
+voc AS ({BEHAVIOUR_VOCABULARY_SQL}),
+k AS (SELECT DISTINCT video_id, video_frame, mouse_id FROM keypoints WHERE video_id IN (
+      SELECT video_id FROM videos WHERE NOT starts_with(lab_id, 'ARCHIVE22_') AND behaviors_labeled IS NOT NULL)),
+f AS (SELECT DISTINCT video_id, video_frame FROM k),
+m AS (SELECT DISTINCT video_id, mouse_id FROM k)"""
+
+SINGLE_TRACKS_SQL = f"""
+WITH {ELIGIBLE_FRAMES_SQL},
+a AS (SELECT video_id, agent, list_sort(list(DISTINCT action)) AS actions FROM voc WHERE target = 'self' GROUP BY 1, 2)
+SELECT f.video_id, a.agent AS agent_id, 'self' AS target_id, f.video_frame, a.actions
+FROM f JOIN a USING (video_id) JOIN m
+  ON m.video_id = f.video_id AND m.mouse_id = TRY_CAST(regexp_extract(a.agent, '([0-9]+)$', 1) AS INT)
+"""
+
+PAIR_TRACKS_SQL = f"""
+WITH {ELIGIBLE_FRAMES_SQL},
+a AS (SELECT video_id, agent, target, list_sort(list(DISTINCT action)) AS actions FROM voc WHERE target <> 'self' GROUP BY 1, 2, 3),
+p AS (SELECT x.video_id, 'mouse' || x.mouse_id AS agent_id, 'mouse' || y.mouse_id AS target_id
+      FROM m x JOIN m y ON x.video_id = y.video_id AND x.mouse_id <> y.mouse_id WHERE x.video_id IN (SELECT video_id FROM a))
+SELECT f.video_id, p.agent_id, p.target_id, f.video_frame, coalesce(a.actions, []) AS actions
+FROM f JOIN p USING (video_id) LEFT JOIN a ON a.video_id = f.video_id AND a.agent = p.agent_id AND a.target = p.target_id
+"""

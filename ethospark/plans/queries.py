@@ -353,3 +353,21 @@ def proximity_time_budget(spark: SparkSession, folder: str) -> DataFrame:
     return p.groupBy(*TRACK_KEY).agg(
         F.count(F.lit(1)).alias("n_frames"), cnt("v_cls"), cnt("cls"), cnt("med"), cnt("far"),
         F.count(F.when(F.col("band").isNull(), 1)).alias("n_unknown"))
+
+
+PROXIMITY_EPISODES_SQL = f"""
+WITH c AS (SELECT video_id, 'mouse' || mouse_id AS mouse, video_frame, x_cm, y_cm FROM ({pose.POSE_TABLE_SQL}) WHERE bodypart = 'body_center'),
+h AS (SELECT DISTINCT video_id, mouse_id FROM keypoints WHERE bodypart = 'body_center'),
+d AS (SELECT t.video_id, t.agent_id, t.target_id, t.video_frame, sqrt((a.x_cm - b.x_cm) ** 2 + (a.y_cm - b.y_cm) ** 2) AS d
+      FROM ({tracks.PAIR_TRACKS_SQL}) t
+      JOIN c a ON a.video_id = t.video_id AND a.mouse = t.agent_id AND a.video_frame = t.video_frame
+      JOIN c b ON b.video_id = t.video_id AND b.mouse = t.target_id AND b.video_frame = t.video_frame
+      WHERE (t.video_id, t.agent_id) IN (SELECT (video_id, 'mouse' || mouse_id) FROM h)
+        AND (t.video_id, t.target_id) IN (SELECT (video_id, 'mouse' || mouse_id) FROM h)),
+b AS (SELECT *, CASE WHEN d < 5 THEN 'v_cls' WHEN d < 15 THEN 'cls' WHEN d < 30 THEN 'med' WHEN d >= 30 THEN 'far' END AS band FROM d),
+s AS (SELECT *, row_number() OVER w AS k, lag(band) OVER w AS before FROM b
+      WINDOW w AS (PARTITION BY video_id, agent_id, target_id ORDER BY video_frame)),
+r AS (SELECT *, lead(video_frame) OVER (PARTITION BY video_id, agent_id, target_id ORDER BY video_frame) AS stop_frame
+      FROM s WHERE k = 1 OR band IS DISTINCT FROM before)
+SELECT video_id, agent_id, target_id, band, video_frame AS start_frame, stop_frame FROM r WHERE band IS NOT NULL AND stop_frame IS NOT NULL
+"""

@@ -103,3 +103,24 @@ def upsert_video_catalog(spark: SparkSession, deliveries: DataFrame, table_dir:
     path = os.path.join(table_dir, f"version={nxt}")
     merged.write.mode("errorifexists").parquet(path)
     return spark.read.schema(VIDEOS).parquet(path)
+
+
+INGESTED_CATALOG_SQL = """
+SELECT DISTINCT video_id, lab_id, split,
+       CAST((mouse1_strain IS NOT NULL)::INT + (mouse2_strain IS NOT NULL)::INT
+          + (mouse3_strain IS NOT NULL)::INT + (mouse4_strain IS NOT NULL)::INT AS INT) AS n_mice,
+       frames_per_second, pix_per_cm_approx, body_parts_tracked, CAST(json(body_parts_tracked) AS VARCHAR[]) AS parts,
+       list_sort(list_distinct(list_transform(CAST(json(behaviors_labeled) AS VARCHAR[]), lambda x: replace(x, '''', '')))) AS behaviors,
+       NOT starts_with(lab_id, 'ARCHIVE22_') AND behaviors_labeled IS NOT NULL AS eligible
+FROM videos
+"""
+
+INGESTED_KEYPOINTS_SQL = """
+WITH k AS (SELECT DISTINCT video_id, lab_id, video_frame, mouse_id, bodypart, CASE WHEN NOT isnan(x) THEN x END AS x,
+                  CASE WHEN NOT isnan(y) THEN y END AS y FROM keypoints)
+SELECT * FROM k QUALIFY count(*) OVER (PARTITION BY video_id, video_frame, mouse_id, bodypart) = 1
+"""
+
+INGESTED_ANNOTATIONS_SQL = """
+SELECT DISTINCT video_id, lab_id, agent_id, target_id, action, start_frame, stop_frame FROM annotations WHERE start_frame <= stop_frame
+"""

@@ -13,7 +13,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["videos", "keypoints", "annotations", "annotation_files", "frame_scores", "saved_thresholds"]
+TABLES = ["videos", "keypoints", "annotations", "annotation_files", "frame_scores", "saved_thresholds",
+          "study_videos", "study_keypoints", "study_annotations", "study_annotation_files"]
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
@@ -26,7 +27,7 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
