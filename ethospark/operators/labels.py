@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ethospark.operators.catalog import EXCLUDED_LAB_PREFIX, distinct_videos, kind_of
+from ethospark.operators.catalog import EXCLUDED_LAB_PREFIX, distinct_videos
 from ethospark.operators.tracks import PAIR_TRACKS_SQL, SINGLE_TRACKS_SQL, TRACK_KEY, mouse_label
 
 

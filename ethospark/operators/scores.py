@@ -27,12 +27,10 @@ def attach_thresholds(df: DataFrame, videos: DataFrame, saved_thresholds: DataFr
                       default: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add ``kind``, ``threshold`` and ``is_default`` to rows with video, target and action.
 
-    The saved-threshold table is fixed-size, so it is broadcast; the catalog
-    join is left to the planner's size checks.
+    Both joined tables are small; how to join them is left to the planner's size checks.
     """
     layouts = distinct_videos(videos).select("video_id", "body_parts_tracked")
-    saved = F.broadcast(saved_thresholds.select("kind", "body_parts_tracked", "action",
-                                                F.col("threshold").alias("_saved")))
+    saved = saved_thresholds.select("kind", "body_parts_tracked", "action", F.col("threshold").alias("_saved"))
     return (df.withColumn("kind", kind_of(F.col("target_id")))
             .join(layouts, "video_id", "left")
             .join(saved, ["kind", "body_parts_tracked", "action"], "left")

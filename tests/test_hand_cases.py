@@ -1,6 +1,5 @@
 """Small hand-worked cases for decoding, tuning, scaling and speed states."""
 
-from pyspark.sql import functions as F
 
 from ethospark.functions.rates import scale, scale_signed
 from ethospark.operators import evaluation, intervals, scores
