@@ -1,15 +1,18 @@
 """Language-model scores of texts: a hashed maximum-entropy model.
 
 A word's probability is that of its leaf, given the words before it, times its
-share within the leaf. The most frequent words have leaves of their own; all
-others share leaves by how they end. Leaves are numbered in classes, and the
-softmax is factored: first the class, then the leaf within it. Both use hashed
-features of the two leaves before: each alone (the farther one is a skip
+share within the leaf. Frequent words have leaves of their own; others share
+leaves by how they end. The softmax is factored: leaves hang in a tree of
+classes, and each level chooses one of 16 branches. Every choice uses hashed
+features of the two words before: each alone (the farther one is a skip
 feature) and both together.
 
-Word counts cover every training text. The weights start at the leaves' shares
-and are trained by gradient steps in all partitions at once; each partition
-returns its weights, which are averaged by number of tokens.
+The model grows with its texts. Leaves grow with the square root of the number
+of distinct words. Weights are kept in parts, and a word belongs to the part of
+its context, so there are as many parts as the number of tokens asks for, each
+of bounded size. Gradient steps run in all parts at once, and each part then
+scores the words that belong to it. A context too frequent for one part is
+spread over several, never by the word to be predicted: probabilities sum to 1.
 
 Words are matched by 64-bit hash. A bounded table of the most frequent ones
 goes to every task; the counts of all others are joined.
@@ -29,47 +32,44 @@ from ethospark.llm.tables import read, stored
 from ethospark.llm.words import batches, find_words, mix
 
 SIDE = 16
-LEAVES = SIDE * SIDE
-SHARED = 64
-START = LEAVES
+ENDINGS = 64
 TABLE = 1 << 17
-ROWS = 1 << 14
-PARTS = 16
+ROWS = 1 << 18
+PART_TOKENS = 1 << 21
 SMOOTH = 0.1
-END = np.uint64(0x5851F42D4C957F2D)
-_ONES = np.ones(SIDE, np.float32)
+UNUSED = 1e-6
+END = np.uint64(0x5851F42D4C957F00)
+START = np.uint64(0)
 
 
-def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, row and ending of every token of a run of texts; each text closes with ``END``."""
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every token of a run of texts; each text closes with ``END``.
+
+    The lowest six bits of a hash tell how the word ends.
+    """
     hashes, rows, starts, ends = find_words(data, offsets, lower=True)
     n = len(offsets) - 1
-    out = np.full(len(hashes) + n, END)
-    owner, ending = np.zeros(len(out), np.int64), np.zeros(len(out), np.int64)
+    out, owner = np.full(len(hashes) + n, END), np.zeros(len(hashes) + n, np.int64)
     place = np.arange(len(hashes)) + rows
-    out[place], owner[place] = hashes, rows
     if len(hashes):
         last = data[ends - 1].astype(np.int64)
         before = data[np.maximum(ends - 2, starts)].astype(np.int64)
-        ending[place] = ((last | 32) * 37 + (before | 32) * 101) % SHARED
+        ending = ((last | 32) * 37 + (before | 32) * 101) % ENDINGS
+        out[place], owner[place] = hashes & ~np.uint64(ENDINGS - 1) | ending.astype(np.uint64), rows
     close = np.cumsum(np.bincount(rows, minlength=n) + 1) - 1
     owner[close] = np.arange(n)
-    return out, owner, ending
+    return out, owner
 
 
 def count_words(docs: DataFrame, text: str) -> DataFrame:
-    """``word``, ``ending`` and count ``n`` of every distinct token."""
+    """``word`` and count ``n`` of every distinct token."""
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = [(w, e) for _, data, offsets in batches(part.column(0)) for w, _, e in [tokens(data, offsets)]]
-            words = np.concatenate([w for w, _ in found])
-            distinct, first, n = np.unique(words, return_index=True, return_counts=True)
-            ending = np.concatenate([e for _, e in found])[first]
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(ending), pa.array(n)],
-                                             ["word", "ending", "n"])
+            found = [tokens(data, offsets)[0] for _, data, offsets in batches(part.column(0))]
+            distinct, n = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    return (docs.select(text).mapInArrow(count, "word long, ending long, n long")
-            .groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
+    return docs.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -87,19 +87,25 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        leaves = SIDE ** 2
+        while leaves ** 2 < distinct:
+            leaves *= SIDE
         top = counts.orderBy(F.desc("n"), "word").limit(TABLE).toArrow()
         words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-        leaf = LEAVES - SHARED + top["ending"].to_numpy()
-        own = min(len(words), LEAVES - SHARED)
-        # Neighbours in frequency are spread over the classes.
+        leaf = shared_leaves(words, leaves)
+        own = min(len(words), own_leaves(leaves))
+        # All words are counted in the leaf they would share, then those with leaves of their own move out.
+        kinds = leaves // 4 // ENDINGS
+        place = F.col("word").bitwiseAND(ENDINGS - 1) * kinds + F.shiftright("word", 6).bitwiseAND(kinds - 1)
+        sums = np.full(leaves, UNUSED)
+        sums[own_leaves(leaves):] = SMOOTH
+        for at, size, different in counts.groupBy(place).agg(F.sum("n"), F.count("*")).collect():
+            sums[own_leaves(leaves) + at] += size + SMOOTH * different
+        np.subtract.at(sums, leaf[:own], n[:own] + SMOOTH)
         leaf[:own] = np.arange(own)
-        sums = np.full(LEAVES, SMOOTH)
-        for ending, size, kinds in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-            sums[LEAVES - SHARED + ending] += size + SMOOTH * kinds
-        np.subtract.at(sums, LEAVES - SHARED + top["ending"].to_numpy()[:own], n[:own] + SMOOTH)
-        sums[:own] = n[:own]
+        sums[:own] = n[:own] + SMOOTH
         order = np.argsort(words)
-        return cls(words[order], n[order], leaf[order], sums, int(total), int(distinct))
+        return cls(words[order], n[order], leaf[order], np.maximum(sums, UNUSED), int(total), int(distinct))
 
     def find(self, words: np.ndarray) -> np.ndarray:
         """Place of each word in the table, or -1."""
@@ -115,169 +121,222 @@ class Vocabulary:
             place = np.where(self.words[at] == words, at, place)
         return place
 
-    def leaves(self, place: np.ndarray, ending: np.ndarray) -> np.ndarray:
-        return np.where(place >= 0, self.leaf[place] if len(self.leaf) else 0, LEAVES - SHARED + ending)
+    def leaves(self, place: np.ndarray, words: np.ndarray) -> np.ndarray:
+        shared = shared_leaves(words, len(self.sums))
+        return np.where(place >= 0, self.leaf[place], shared) if len(self.leaf) else shared
+
+
+def own_leaves(leaves: int) -> int:
+    """How many of the leaves hold a single word; the last quarter is shared."""
+    return leaves - leaves // 4
+
+
+def shared_leaves(words: np.ndarray, leaves: int) -> np.ndarray:
+    """The leaf of words without one of their own: by ending, then by hash."""
+    kinds = leaves // 4 // ENDINGS
+    ending = (words & np.uint64(ENDINGS - 1)).astype(np.int64)
+    return own_leaves(leaves) + ending * kinds + (words >> np.uint64(6) & np.uint64(kinds - 1)).astype(np.int64)
 
 
 class Weights:
-    """Feature weights of the class softmax and of the leaf softmax, with fixed starting shares."""
+    """One part's feature weights for the choices at all levels, over fixed starting shares."""
 
     def __init__(self, sums: np.ndarray):
-        shares = np.maximum(sums, SMOOTH).reshape(SIDE, SIDE)
-        whole = shares.sum(1)
-        self.classes = np.log(whole / whole.sum()).astype(np.float32)
-        self.inner = np.log(shares / whole[:, None]).astype(np.float32)
-        self.weights = np.zeros((2, ROWS, SIDE), np.float32)
-
-    @staticmethod
-    def features(one: np.ndarray, two: np.ndarray, cls: np.ndarray | None) -> list[np.ndarray]:
-        """Rows of the hashed features; for the leaf softmax they depend on the class too."""
-        extra = 0 if cls is None else (cls + 1) * 7_368_787
-        keys = (one * 2_654_435 + 1 + extra, two * 40_503_001 + 2 + extra, one * 2_654_435 + two * 97_531 + 3 + extra)
-        return [(mix(k.astype(np.uint64)) & np.uint64(ROWS - 1)).astype(np.int64) for k in keys]
-
-    def scores(self, level: int, rows: list[np.ndarray], cls: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unnormalised logs of all choices, and their ``exp``; weights stay far from overflow."""
-        score = np.take(self.inner, cls, 0) if level else np.tile(self.classes, (len(cls), 1))
+        self.shares = []
+        while SIDE ** len(self.shares) < len(sums):
+            branches = sums.reshape(SIDE ** (len(self.shares) + 1), -1).sum(1).reshape(-1, SIDE)
+            self.shares.append(np.log(branches / branches.sum(1, keepdims=True)).astype(np.float32))
+        self.weights = np.zeros((ROWS, SIDE), np.float32)
+        self.moved = np.ones(ROWS, np.float32)
+
+    def choose(self, level: int, leaf: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Weight rows of each feature, the branch taken, and logs of the probabilities of all branches."""
+        below = SIDE ** (len(self.shares) - 1 - level)
+        node, branch = leaf // (below * SIDE), leaf // below % SIDE
+        salt = (node + SIDE ** level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        rows = (mix(features + salt) & np.uint64(ROWS - 1)).astype(np.int64)
+        score = self.shares[level][node]
         for r in rows:
-            score += np.take(self.weights[level], r, 0)
-        return score, np.exp(score)
+            score += np.take(self.weights, r, 0)
+        score -= np.log(np.exp(score) @ np.ones(SIDE, np.float32))[:, None]
+        return rows, branch, score
 
-    def log_probability(self, leaf: np.ndarray, one: np.ndarray, two: np.ndarray, block: int = 8192) -> np.ndarray:
-        """Natural log of each leaf's probability after leaves ``two`` and ``one``."""
+    def log_probability(self, leaf: np.ndarray, features: np.ndarray, block: int = 8192) -> np.ndarray:
+        """Natural log of each leaf's probability in its context."""
         out = np.zeros(len(leaf))
         for cut in range(0, len(leaf), block):
             s = slice(cut, cut + block)
-            cls, inner = leaf[s] // SIDE, leaf[s] % SIDE
-            for level, choice in enumerate((cls, inner)):
-                score, share = self.scores(level, self.features(one[s], two[s], cls if level else None), cls)
-                out[s] += score[np.arange(len(cls)), choice] - np.log(share @ _ONES)
+            for level in range(len(self.shares)):
+                _, branch, score = self.choose(level, leaf[s], features[:, s])
+                out[s] += score[np.arange(len(branch)), branch]
         return out
 
-    def step(self, leaf: np.ndarray, one: np.ndarray, two: np.ndarray, rate: float = 1.0, damp: float = 20.0) -> None:
-        """One gradient step on a batch; a feature moves by its mean gradient, damped if it is rare."""
-        cls, inner = leaf // SIDE, leaf % SIDE
-        for level, truth in enumerate((cls, inner)):
-            rows = self.features(one, two, cls if level else None)
-            error = self.scores(level, rows, cls)[1]
-            error /= (error @ _ONES)[:, None]
-            error[np.arange(len(leaf)), truth] -= 1
-            at = np.concatenate(rows)
-            scale = rate / (np.bincount(at, minlength=ROWS) + damp)
-            columns = np.ascontiguousarray(error.T, np.float64)
-            change = np.stack([scale * np.bincount(at, np.tile(c, len(rows)), ROWS) for c in columns], 1)
-            self.weights[level] -= change.astype(np.float32)
-
-
-def contexts(leaf: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The leaf before each token and the one before that; ``START`` outside the text."""
-    before = []
-    for back in (1, 2):
-        seen = np.full(len(leaf), START)
-        inside = rows[back:] == rows[:-back]
-        seen[back:][inside] = leaf[:-back][inside]
-        before.append(seen)
-    return before[0], before[1]
-
-
-def train(docs: DataFrame, text: str, vocabulary: Vocabulary, batch: int = 16384) -> Weights:
-    """Train in every partition from the same start and average the weights by tokens seen."""
-    start = Weights(vocabulary.sums)
-
-    def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, seen, rng = Weights(vocabulary.sums), 0, np.random.default_rng(1)
-        for part in parts:
-            for _, data, offsets in batches(part.column(0)):
-                words, rows, ending = tokens(data, offsets)
-                leaf = vocabulary.leaves(vocabulary.find(words), ending)
-                one, two = contexts(leaf, rows)
-                order = rng.permutation(len(leaf))
-                for cut in range(0, len(order), batch):
-                    pick = order[cut:cut + batch]
-                    model.step(leaf[pick], one[pick], two[pick])
-                seen += len(leaf)
-        if seen:
-            pieces = (model.weights * np.float32(seen)).reshape(PARTS, -1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(PARTS)), pa.array([seen % 61] * PARTS), pa.array([float(seen)] * PARTS),
-                 pa.array([p.astype(np.float32).tobytes() for p in pieces])], ["part", "salt", "seen", "weights"])
-
-    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list] = {}
-        for batch_ in parts:
-            for part, seen, raw in zip(*(batch_.column(c).to_pylist() for c in ("part", "seen", "weights"))):
-                held = sums.setdefault(part, [0.0, 0.0])
-                held[0] += seen
-                held[1] = held[1] + np.frombuffer(raw, np.float32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int64()), pa.array([0] * len(sums), pa.int64()),
-             pa.array([s for s, _ in sums.values()], pa.float64()),
-             pa.array([w.astype(np.float32).tobytes() for _, w in sums.values()], pa.binary())],
-            ["part", "salt", "seen", "weights"])
-
-    schema = "part long, salt long, seen double, weights binary"
-    learned = docs.select(text).mapInArrow(learn, schema)
-    for keys in (["part", "salt"], ["part"]):
-        learned = learned.repartition(*keys).mapInArrow(add, schema)
-    flat = start.weights.reshape(PARTS, -1)
-    for row in learned.collect():
-        flat[row["part"]] = np.frombuffer(row["weights"], np.float32) / row["seen"]
-    return start
-
-
-def _score(vocabulary: Vocabulary, model: Weights, text: Column) -> Column:
-    """Per text: what the table of frequent words settles, and the words left to look up."""
-    share = np.log10(vocabulary.sums)
-    own = LEAVES - SHARED
-
-    @F.arrow_udf("n_tokens long, n_known long, counts double, context double, rare array<long>")
-    def score(texts: pa.Array) -> pa.Array:
-        columns, rare, sizes = [], [], []
+    def step(self, leaf: np.ndarray, features: np.ndarray, rate: float = 0.3) -> None:
+        """One gradient step on a batch; a row moves less the more it has moved before."""
+        for level in range(len(self.shares)):
+            rows, branch, score = self.choose(level, leaf, features)
+            error = np.exp(score)
+            error[np.arange(len(leaf)), branch] -= 1
+            order = np.sort(rows.ravel() * rows.size + np.arange(rows.size))
+            row, at = order // rows.size, order % rows.size % len(leaf)
+            first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+            slope, row = np.add.reduceat(np.take(error, at, 0), first, 0), row[first]
+            self.moved[row] += (slope * slope) @ np.ones(SIDE, np.float32)
+            self.weights[row] -= slope * (rate / np.sqrt(self.moved[row]))[:, None]
+
+    def train(self, leaf: np.ndarray, features: np.ndarray) -> None:
+        """One pass over all tokens in random order; few tokens are taken in small steps."""
+        batch = min(8192, 256 + len(leaf) // 200)
+        order = np.random.default_rng(1).permutation(len(leaf))
+        for cut in range(0, len(order), batch):
+            pick = order[cut:cut + batch]
+            self.step(leaf[pick], features[:, pick])
+
+
+def hashed_features(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The word before, the one before that, and both together."""
+    return np.stack([mix(one + np.uint64(1 << 20)), mix(two + np.uint64(1 << 21)), mix(one << np.uint64(22) | two)])
+
+
+def before(values: np.ndarray, rows: np.ndarray, back: int, start: int) -> np.ndarray:
+    """The value ``back`` tokens earlier; ``start`` outside the text."""
+    seen = np.full_like(values, start)
+    inside = rows[back:] == rows[:-back]
+    seen[back:][inside] = values[:-back][inside]
+    return seen
+
+
+def _look_up(vocabulary: Vocabulary, text: Column) -> Column:
+    """Per text: its tokens as places in the table of frequent words, and the hashes of those not in it."""
+    @F.arrow_udf("n_tokens long, n_known long, counts double, places array<int>, rare array<long>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        columns, places, rare, sizes = [], [], [], []
         for _, data, offsets in batches(texts):
-            words, rows, ending = tokens(data, offsets)
+            words, rows = tokens(data, offsets)
             n = len(offsets) - 1
             place = vocabulary.find(words)
             known = place >= 0
-            leaf = vocabulary.leaves(place, ending)
             logs = np.where(known, np.log10((vocabulary.counts[place] if len(vocabulary.counts) else 0) + SMOOTH), 0)
-            context = model.log_probability(leaf, *contexts(leaf, rows)) / np.log(10)
-            # A word with a leaf of its own has no share to find; take back its count, which is added later.
-            context -= np.where(leaf < own, logs, share[leaf])
-            columns.append([np.bincount(rows, minlength=n), np.bincount(rows, known, n),
-                            np.bincount(rows, logs, n), np.bincount(rows, context, n)])
+            columns.append([np.bincount(rows, minlength=n), np.bincount(rows, known, n), np.bincount(rows, logs, n)])
+            places.append(place)
             rare.append(words[~known])
             sizes.append(np.bincount(rows[~known], minlength=n))
-        total = [np.concatenate([c[k] for c in columns]) for k in range(4)]
-        lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.concatenate(sizes))).astype(np.int32)),
-                                         pa.array(np.concatenate(rare).view(np.int64)))
+        total = [np.concatenate([c[k] for c in columns]) for k in range(3)]
+
+        def lists(sizes: np.ndarray, values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), values)
+
         return pa.StructArray.from_arrays(
             [pa.array(total[0].astype(np.int64)), pa.array(total[1].astype(np.int64)), pa.array(total[2]),
-             pa.array(total[3]), lists], ["n_tokens", "n_known", "counts", "context", "rare"])
+             lists(total[0], pa.array(np.concatenate(places).astype(np.int32))),
+             lists(np.concatenate(sizes), pa.array(np.concatenate(rare).view(np.int64)))],
+            ["n_tokens", "n_known", "counts", "places", "rare"])
+
+    return look_up(F.coalesce(text, F.lit("")))
 
-    return score(F.coalesce(text, F.lit("")))
 
+def context_scores(texts: DataFrame, vocabulary: Vocabulary, part_tokens: int = PART_TOKENS) -> DataFrame:
+    """``_row`` and ``context``: log10 probability of each text's leaves less the words' leaf sizes.
 
-def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
+    ``texts`` has ``_row``, ``learns``, ``places`` and ``rare``. Those that learn train the weights.
+    """
+    everything = texts.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    parts = 1 + everything // part_tokens
+    # How many pieces a word's contexts are cut into, so that none outweighs a quarter of a part.
+    pieces = 4 * everything / max(1, vocabulary.total) / part_tokens
+    record = "part int, run long, learns boolean, rows binary, events binary"
+
+    def deal(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in found:
+            for cut in range(0, whole.num_rows, 1 << 15):
+                batch = whole.slice(cut, 1 << 15)
+                ids, learns = batch.column(0).to_numpy(), batch.column(1).to_numpy(zero_copy_only=False)
+                place = batch.column(2).flatten().to_numpy().astype(np.int64)
+                rows = np.repeat(np.arange(len(ids)), np.diff(batch.column(2).offsets.to_numpy()))
+                words, count = np.zeros(len(place), np.uint64), np.zeros(len(place), np.int64)
+                known = place >= 0
+                words[known], count[known] = vocabulary.words[place[known]], vocabulary.counts[place[known]]
+                words[~known] = batch.column(3).flatten().to_numpy().view(np.uint64)
+                leaf = vocabulary.leaves(place, words)
+                one, two = before(words, rows, 1, START), before(words, rows, 2, START)
+                texts_seen = int(vocabulary.counts[vocabulary.find(np.array([END]))[0]]) if vocabulary.total else 0
+                often, also = before(count, rows, 1, texts_seen), before(count, rows, 2, texts_seen)
+                split = (1 + often * pieces).astype(np.uint64)
+                again = (1 + np.minimum(often, also) * pieces).astype(np.uint64)
+                turn = mix((ids[rows] + np.arange(len(rows)) - np.searchsorted(rows, rows)).astype(np.uint64)) % again
+                part = (mix(one + mix(mix(two) % split) + turn) % np.uint64(parts)).astype(np.int64)
+                event = leaf.astype(np.uint64) << np.uint64(32) | mix(one) >> np.uint64(48) << np.uint64(16) | mix(two) >> np.uint64(48)
+                key = part * 2 + learns[rows]
+                order = np.argsort(key, kind="stable")
+                keys, first = np.unique(key[order], return_index=True)
+                ends = np.append(first[1:], len(order))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((keys // 2).astype(np.int32)), pa.array(np.full(len(keys), ids[0])), pa.array(keys % 2 == 1),
+                     pa.array([rows[order[a:b]].astype(np.uint16).tobytes() for a, b in zip(first, ends)], pa.binary()),
+                     pa.array([event[order[a:b]].tobytes() for a, b in zip(first, ends)], pa.binary())],
+                    ["part", "run", "learns", "rows", "events"])
+
+    def learn_and_score(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("run", "ascending"), ("learns", "ascending")])
+        raw = part["events"].to_pylist()
+        sizes = np.array([len(r) // 8 for r in raw])
+        events = np.frombuffer(b"".join(raw), np.uint64)
+        leaf = (events >> np.uint64(32)).astype(np.int64)
+        low = np.uint64(0xFFFF)
+        features = hashed_features(events >> np.uint64(16) & low, events & low)
+        model = Weights(vocabulary.sums)
+        learns = np.repeat(part["learns"].to_numpy(), sizes)
+        model.train(leaf[learns], features[:, learns])
+        logs = model.log_probability(leaf, features) / np.log(10) - np.log10(vocabulary.sums)[leaf]
+        ends, rows, sums = np.cumsum(sizes), [], []
+        for raw, end, size in zip(part["rows"].to_pylist(), ends, sizes):
+            own, first = np.unique(np.frombuffer(raw, np.uint16), return_index=True)
+            rows.append(own.tobytes())
+            sums.append(np.add.reduceat(logs[end - size:end], first).astype(np.float32).tobytes())
+        return pa.table({"run": part["run"], "rows": pa.array(rows, pa.binary()), "sums": pa.array(sums, pa.binary())})
+
+    def add(run: pa.Table) -> pa.Table:
+        rows = np.frombuffer(b"".join(run["rows"].to_pylist()), np.uint16)
+        sums = np.bincount(rows, np.frombuffer(b"".join(run["sums"].to_pylist()), np.float32))
+        own = np.unique(rows).astype(np.int64)
+        return pa.table({"_row": own + run["run"][0].as_py(), "context": sums[own]})
+
+    return (texts.select("_row", "learns", "places", "rare").mapInArrow(deal, record)
+            .groupBy("part").applyInArrow(learn_and_score, "run long, rows binary, sums binary")
+            .groupBy("run").applyInArrow(add, "_row long, context double"))
+
+
+def score_texts(docs: DataFrame, training: DataFrame | Column, text: str = "text", keep_text: bool = True,
+                part_tokens: int = PART_TOKENS) -> DataFrame:
     """Scores of every row of ``docs`` by a model of the texts of ``training``.
 
-    Adds ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
-    training), ``train_tokens``, ``base_score`` (log10 probability under smoothed
-    word counts) and ``score`` (under the model). Columns of these names are
+    ``training`` is a table, or a condition that picks rows of ``docs``. Adds
+    ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
+    ``train_tokens``, ``base_score`` (log10 probability under smoothed word
+    counts) and ``score`` (under the model). Columns of these names are
     replaced; the text itself is left out unless ``keep_text``. Null texts are
-    empty. Without training texts every word is unknown.
+    empty. Without training texts every word is unknown. A part of the model
+    learns and scores about ``part_tokens`` tokens in one task. Equal texts may score
+    slightly apart where their contexts are spread over several parts.
     """
-    counts = stored(count_words(training, text))
-    vocabulary = Vocabulary.of(counts)
-    model = train(training, text, vocabulary)
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    rest = [c for c in docs.columns if c not in added and (keep_text or c != text)]
-    scored = stored(docs.select(F.struct(*rest).alias("_rest"), _score(vocabulary, model, F.col(text)).alias("s"))
-                    .select(F.monotonically_increasing_id().alias("_row"), "_rest", "s.*"))
-    rare = (scored.select("_row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
-            .groupBy("_row").agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("_counts")))
+    rest = F.struct(*[c for c in docs.columns if c not in added and (keep_text or c != text)])
+    if isinstance(training, DataFrame):
+        rows = docs.select(rest.alias("_rest"), F.col(text).alias("text"), F.lit(False).alias("learns")).unionByName(
+            training.select(F.col(text).alias("text"), F.lit(True).alias("learns")), allowMissingColumns=True)
+    else:
+        rows = docs.select(rest.alias("_rest"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("learns"))
+    counts = stored(count_words(rows.filter("learns"), "text"))
+    vocabulary = Vocabulary.of(counts)
+    texts = stored(rows.select(F.monotonically_increasing_id().alias("_row"), "_rest", "learns",
+                               _look_up(vocabulary, F.col("text")).alias("s")).select("_row", "_rest", "learns", "s.*"))
+    contexts = context_scores(texts, vocabulary, part_tokens)
+    texts = texts.drop("places").filter("_rest IS NOT NULL")
+    rare = (texts.select("_row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("_row")
+            .agg(F.count("n").alias("_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("_counts")))
     logs = F.col("counts") + F.coalesce("_counts", F.lit(0.0))
     norm = float(np.log10(vocabulary.total + SMOOTH * (vocabulary.distinct + 1)))
-    return scored.drop("rare").join(rare, "_row", "left").select(
+    return texts.drop("rare").join(rare, "_row", "left").join(contexts, "_row").select(
         "_rest.*", "n_tokens", (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * norm).alias("base_score"), (logs + F.col("context")).alias("score"))
@@ -287,5 +346,5 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Model scores of all documents, learned from nine tenths of them."""
     docs = read(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
-    scores = score_texts(docs.select("doc_id", "text"), docs.filter(~held_out), keep_text=False)
+    scores = score_texts(docs.select("doc_id", "text"), ~held_out, keep_text=False)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

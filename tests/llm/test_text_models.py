@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,39 @@ def test_scores(docs_table):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_probabilities_sum_to_one(docs_table):
+    rng = random.Random(11)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(60)) for _ in range(300)]
+    counts = lm_scoring.count_words(docs_table(list(enumerate(texts))), "text").toPandas()
+    vocabulary = lm_scoring.Vocabulary.of(docs_table([]).sparkSession.createDataFrame(counts))
+    words = counts["word"].to_numpy().view(np.uint64)
+    leaf = vocabulary.leaves(vocabulary.find(words), words)
+    # An unknown word adds its own small count to the leaves that words share.
+    shared = np.arange(len(vocabulary.sums)) >= lm_scoring.own_leaves(len(vocabulary.sums))
+    assert np.bincount(leaf, counts["n"] + 0.1, len(shared)) + 0.1 * shared == pytest.approx(vocabulary.sums, abs=1e-5)
+    model, context = lm_scoring.Weights(vocabulary.sums), np.random.default_rng(1).integers(0, 40, (2, len(leaf)), np.uint64)
+    model.train(leaf, lm_scoring.hashed_features(*context))
+    for one, two in context.T[:20]:
+        features = lm_scoring.hashed_features(np.full(len(shared), one), np.full(len(shared), two))
+        assert np.exp(model.log_probability(np.arange(len(shared)), features)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_words_before_are_learned_in_every_part(docs_table):
+    rng = random.Random(12)
+    # Each word settles the next one but one; one text repeats a single word, another holds a third of all tokens.
+    chain = lambda n: " ".join(f"{a}{k % 7} {b}{k % 7}" for a, b in [rng.choice(["xy", "yx"])] for k in range(n))
+    rows = [(i, chain(60)) for i in range(200)] + [(500, "same " * 9000), (501, chain(6000)), (502, None)]
+    docs = docs_table(rows)
+    whole, dealt = ({r.doc_id: r for r in lm_scoring.score_texts(docs, F.col("doc_id") % 4 > 0, part_tokens=size).collect()}
+                    for size in (1 << 21, 3000))
+    for i, text in rows:
+        assert whole[i].base_score == pytest.approx(dealt[i].base_score)
+        assert whole[i].n_tokens == len((text or "").split()) + 1
+    for found in (whole, dealt):
+        unseen = [found[i] for i in range(0, 200, 4)]
+        assert sum(r.score for r in unseen) > 0.5 * sum(r.base_score for r in unseen)
+
+
 def test_rows_without_a_key_of_their_own_are_scored_once(docs_table):
     docs = docs_table([(None, "a b"), (None, "a new word"), (1, "a"), (1, "b new"), (2, "a b")])
     found = lm_scoring.score_texts(docs, docs_table([(1, "a b"), (2, "a a")])).collect()
