@@ -38,6 +38,7 @@ ROWS = 1 << 18
 PART_TOKENS = 1 << 21
 SMOOTH = 0.1
 UNUSED = 1e-6
+_ONES = np.ones(SIDE, np.float32)
 END = np.uint64(0x5851F42D4C957F00)
 START = np.uint64(0)
 
@@ -150,16 +151,15 @@ class Weights:
         self.moved = np.ones(ROWS, np.float32)
 
     def choose(self, level: int, leaf: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Weight rows of each feature, the branch taken, and logs of the probabilities of all branches."""
-        below = SIDE ** (len(self.shares) - 1 - level)
-        node, branch = leaf // (below * SIDE), leaf // below % SIDE
+        """Weight rows of each feature, the branch taken, unnormalised logs of all branches, and their ``exp``."""
+        below = 4 * (len(self.shares) - 1 - level)
+        node, branch = leaf >> below + 4, leaf >> below & SIDE - 1
         salt = (node + SIDE ** level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         rows = (mix(features + salt) & np.uint64(ROWS - 1)).astype(np.int64)
         score = self.shares[level][node]
         for r in rows:
             score += np.take(self.weights, r, 0)
-        score -= np.log(np.exp(score) @ np.ones(SIDE, np.float32))[:, None]
-        return rows, branch, score
+        return rows, branch, score, np.exp(score)
 
     def log_probability(self, leaf: np.ndarray, features: np.ndarray, block: int = 8192) -> np.ndarray:
         """Natural log of each leaf's probability in its context."""
@@ -167,22 +167,31 @@ class Weights:
         for cut in range(0, len(leaf), block):
             s = slice(cut, cut + block)
             for level in range(len(self.shares)):
-                _, branch, score = self.choose(level, leaf[s], features[:, s])
-                out[s] += score[np.arange(len(branch)), branch]
+                _, branch, score, share = self.choose(level, leaf[s], features[:, s])
+                out[s] += score[np.arange(len(branch)), branch] - np.log(share @ _ONES)
         return out
 
     def step(self, leaf: np.ndarray, features: np.ndarray, rate: float = 0.3) -> None:
         """One gradient step on a batch; a row moves less the more it has moved before."""
         for level in range(len(self.shares)):
-            rows, branch, score = self.choose(level, leaf, features)
-            error = np.exp(score)
+            rows, branch, _, error = self.choose(level, leaf, features)
+            error /= (error @ _ONES)[:, None]
             error[np.arange(len(leaf)), branch] -= 1
-            order = np.sort(rows.ravel() * rows.size + np.arange(rows.size))
-            row, at = order // rows.size, order % rows.size % len(leaf)
+            # Sorted by weight row, with the token in the lower bits.
+            order = np.sort((rows << 32 | np.arange(len(leaf))).ravel())
+            row, at = order >> 32, order & 0xFFFFFFFF
             first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-            slope, row = np.add.reduceat(np.take(error, at, 0), first, 0), row[first]
-            self.moved[row] += (slope * slope) @ np.ones(SIDE, np.float32)
-            self.weights[row] -= slope * (rate / np.sqrt(self.moved[row]))[:, None]
+            row, several = row[first], np.diff(first, append=len(order)) > 1
+            slope = np.take(error, at[first], 0)
+            # Only rows that occur more than once need a sum.
+            again = np.repeat(several, np.diff(first, append=len(order)))
+            if several.any():
+                starts = np.flatnonzero(np.append(True, np.diff(order[again] >> 32) != 0))
+                slope[several] = np.add.reduceat(np.take(error, at[again], 0), starts, 0)
+            moved = np.take(self.moved, row) + (slope * slope) @ _ONES
+            self.moved[row] = moved
+            slope *= (rate / np.sqrt(moved))[:, None]
+            self.weights[row] = np.take(self.weights, row, 0) - slope
 
     def train(self, leaf: np.ndarray, features: np.ndarray) -> None:
         """One pass over all tokens in random order; few tokens are taken in small steps."""
