@@ -36,6 +36,7 @@ ENDINGS = 64
 TABLE = 1 << 17
 ROWS = 1 << 18
 PART_TOKENS = 1 << 21
+MOST_TASKS = 20_000
 SMOOTH = 0.1
 UNUSED = 1e-6
 _ONES = np.ones(SIDE, np.float32)
@@ -310,8 +311,9 @@ def context_scores(texts: DataFrame, vocabulary: Vocabulary, part_tokens: int =
         own = np.unique(rows).astype(np.int64)
         return pa.table({"_row": own + run["run"][0].as_py(), "context": sums[own]})
 
+    # A stated number of tasks: parts hold few bytes but much work, so they are not to be merged by size.
     return (texts.select("_row", "learns", "places", "rare").mapInArrow(deal, record)
-            .groupBy("part").applyInArrow(learn_and_score, "run long, rows binary, sums binary")
+            .repartition(min(parts, MOST_TASKS), "part").groupBy("part").applyInArrow(learn_and_score, "run long, rows binary, sums binary")
             .groupBy("run").applyInArrow(add, "_row long, context double"))
 
 
