@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ethospark.operators.catalog import clean_catalog
@@ -35,34 +35,36 @@ def ingest_video_catalog(spark: SparkSession, videos: DataFrame, out_dir: str) -
     return spark.read.parquet(os.path.join(out_dir, "catalog"))
 
 
-def split_keypoint_conflicts(keypoints: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): one row per key, or every row of a conflicting key.
+def keypoint_groups(keypoints: DataFrame) -> DataFrame:
+    """One row per key, with ``conflict`` set if the key's rows disagree on x or y.
 
-    A key conflicts when its rows disagree on x or y (NULL and NaN count as
-    equal, both being missing).  Counting distinct normalised values per key
-    is one shuffle on the key, spread over all frames of even a hot video.
+    NULL and NaN count as equal, both being missing. Rows are dealt out by video
+    and block of frames, so several tasks share a long recording. They stay there:
+    keys are compared, and can be written by video, without another shuffle.
     """
-    kp = clean_keypoints(keypoints)
-    stats = (kp.groupBy(*KEYPOINT_KEY)
-             .agg(F.count_distinct(F.coalesce(F.col("x").cast("string"), F.lit("missing")),
-                                   F.coalesce(F.col("y").cast("string"), F.lit("missing"))).alias("_variants"),
-                  F.first("lab_id").alias("lab_id"), F.first("x").alias("x"), F.first("y").alias("y")))
-    clean = stats.filter(F.col("_variants") == 1).select(*KEYPOINT_COLS)
-    bad_keys = stats.filter(F.col("_variants") > 1).select(*KEYPOINT_KEY)
-    quarantine = keypoints.join(bad_keys, KEYPOINT_KEY, "left_semi")
-    return clean, quarantine
+    kp = clean_keypoints(keypoints).withColumn("_block", F.floor(F.col("video_frame") / FRAME_BLOCK))
+    n = F.count(F.lit(1))
+    differ = lambda c: (F.min(c) != F.max(c)) | ((F.count(c) > 0) & (F.count(c) < n))
+    conflict = F.coalesce(differ("x"), F.lit(False)) | F.coalesce(differ("y"), F.lit(False))
+    return kp.repartition("video_id", "_block").groupBy("video_id", "_block", *KEYPOINT_KEY[1:]).agg(
+        F.first("lab_id").alias("lab_id"), F.max("x").alias("x"), F.max("y").alias("y"), conflict.alias("conflict"))
 
 
 def ingest_keypoints(spark: SparkSession, keypoints: DataFrame, out_dir: str) -> DataFrame:
     """Write clean keypoints partitioned by video_id, plus the conflict quarantine.
 
-    Rows are dealt out by video and block of frames, so several tasks write a long recording.
+    All rows of a conflicting key go to the quarantine as they came. Conflicts are
+    counted on the way, and the rows are searched for them only if there are any.
     """
-    clean, quarantine = split_keypoint_conflicts(keypoints)
-    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "keypoints_quarantine"))
-    block = F.floor(F.col("video_frame") / FRAME_BLOCK)
-    (clean.repartition("video_id", block).write.mode("overwrite").partitionBy("video_id")
+    found = Observation()
+    groups = keypoint_groups(keypoints)
+    (groups.observe(found, F.count(F.when(F.col("conflict"), 1)).alias("conflicts"))
+     .filter(~F.col("conflict")).select(*KEYPOINT_COLS).write.mode("overwrite").partitionBy("video_id")
      .parquet(os.path.join(out_dir, "keypoints")))
+    quarantine = keypoints.limit(0)
+    if found.get["conflicts"]:
+        quarantine = keypoints.join(groups.filter("conflict").select(*KEYPOINT_KEY), KEYPOINT_KEY, "left_semi")
+    quarantine.write.mode("overwrite").parquet(os.path.join(out_dir, "keypoints_quarantine"))
     return spark.read.schema(KEYPOINTS).parquet(os.path.join(out_dir, "keypoints")).select(*KEYPOINT_COLS)
 
 
