@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import random
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +46,9 @@ class Detector:
     out: np.ndarray
     out_bias: np.ndarray
 
+    def weights(self) -> list[np.ndarray]:
+        return [self.filters, self.bias, self.out, self.out_bias]
+
     def responses(self, windows: np.ndarray) -> np.ndarray:
         """Response at (position, window, filter); ``windows`` is (byte, window)."""
         reach, _, count = self.filters.shape
@@ -94,14 +98,26 @@ def fit(texts: list[bytes], labels: list[str], filters: int = 10, epochs: int =
     model = Detector(languages, rng.normal(0, 0.1, (max(WIDTHS), PAD + 1, total)).astype(np.float32),
                      np.zeros(total, np.float32), rng.normal(0, 0.1, (total, len(languages))).astype(np.float32),
                      np.zeros(len(languages), np.float32))
-    live = np.arange(max(WIDTHS))[:, None, None] < np.repeat(WIDTHS, filters)
-    live = live & (np.arange(PAD + 1) < PAD)[:, None]
+    live = live_weights(filters)
     model.filters *= live
+    descend(model, texts, labels, live, epochs, batch, rate, rng)
+    return model
+
+
+def live_weights(filters: int) -> np.ndarray:
+    """Which filter weights are in use: narrow filters end early, and padding has no weight."""
+    live = np.arange(max(WIDTHS))[:, None, None] < np.repeat(WIDTHS, filters)
+    return live & (np.arange(PAD + 1) < PAD)[:, None]
+
+
+def descend(model: Detector, texts: list[bytes], labels: list[str], live: np.ndarray, epochs: int, batch: int,
+            rate: float, rng: np.random.Generator) -> int:
+    """Train ``model`` in place on all windows of labelled texts; return their number."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     offsets = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
     starts, lengths, rows = cut_windows(data, offsets)
-    truth = np.searchsorted(languages, labels)[rows]
-    params = [model.filters, model.bias, model.out, model.out_bias]
+    truth = np.searchsorted(model.languages, labels)[rows]
+    params = model.weights()
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     step = 0
     for _ in range(epochs):
@@ -115,7 +131,7 @@ def fit(texts: list[bytes], labels: list[str], filters: int = 10, epochs: int =
                 m += 0.1 * (g - m)
                 v += 0.001 * (g * g - v)
                 p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-    return model
+    return len(starts)
 
 
 def _gradients(model: Detector, windows: np.ndarray, truth: np.ndarray) -> list[np.ndarray]:
@@ -204,6 +220,42 @@ def train_detector(labelled: DataFrame, text: str = "text", lang: str = "lang",
     return fit([p.encode() for p in parts], names)
 
 
+def learn_from_all(model: Detector, labelled: DataFrame, text: str = "text", lang: str = "lang",
+                   rate: float = 0.001) -> Detector:
+    """Train ``model``, which knows ``und``, further on every window of every labelled text.
+
+    Each task goes over its own texts, with text in no language made from them. The
+    result is the mean of the tasks' models, weighted by their numbers of windows.
+    """
+    live = live_weights(model.filters.shape[2] // len(WIDTHS))
+
+    def train(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Detector(model.languages, *[p.copy() for p in model.weights()])
+        seen = 0
+        for number, rows in enumerate(groups):
+            for at in range(0, len(rows), 256):
+                part = rows.slice(at, 256)
+                cut = [(t[i:i + WINDOW], name) for t, name in zip(part[0].to_pylist(), part[1].to_pylist())
+                       for i in range(0, len(t), WINDOW)]
+                made = meaningless([t for t, _ in cut], number + at)
+                texts = [t.encode() for t in [*[t for t, _ in cut], *made]]
+                names = [*[name for _, name in cut], *[UNKNOWN] * len(made)]
+                seen += descend(own, texts, names, live, 1, 64, rate, np.random.default_rng(number + at))
+        if seen:
+            flat = np.concatenate([p.ravel() for p in own.weights()]).astype(np.float64) * seen
+            yield pa.RecordBatch.from_pydict({"seen": [seen], "weights": [flat.tobytes()]})
+
+    known = labelled.filter(F.col(lang).isin(model.languages)).select(text, lang)
+    sums = known.mapInArrow(train, "seen long, weights binary").rdd.map(lambda r: (r["seen"], np.frombuffer(r["weights"])))
+    add = lambda a, b: (a[0] + b[0], a[1] + b[1])
+    seen, flat = sums.treeAggregate((0, 0.0), add, add)
+    if not seen:
+        return model
+    ends = np.cumsum([p.size for p in model.weights()])[:-1]
+    return Detector(model.languages, *[new.reshape(old.shape).astype(np.float32) for new, old in
+                                       zip(np.split(flat / seen, ends), model.weights())])
+
+
 def language(model: Detector | None, text: str = "text") -> Column:
     """``struct<lang, score>`` of a text column; ``und`` with score 0 for texts without a letter.
 
@@ -231,28 +283,34 @@ def detect_languages(docs: DataFrame, model: Detector | None, text: str = "text"
 
 
 def in_some_language(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-                     lost: float = 0.001, surest: float = 0.95, checked: int = 20_000) -> DataFrame:
+                     lost: float = 0.001, surest: float = 0.95) -> DataFrame:
     """The rows of ``docs`` whose text is in a language; encoded data and random characters go.
 
-    A detector that also knows text in no language is trained on the labelled
-    rows. How sure it must be to reject a text is set on about ``checked``
-    labelled rows kept out of training, so that no more than ``lost`` of them
-    would go; ``surest`` is always enough, since some labels stand on encoded
+    A detector that also knows text in no language is trained on all labelled
+    rows, starting from weights fitted to a few of them. How sure it must be to
+    reject a text is set on all labelled rows too, so that no more than ``lost`` of
+    them would go; ``surest`` is always enough, since some labels stand on encoded
     data. Texts of fewer than ``TELLING`` characters stay if they have a letter, and so do
-    all others without labelled rows to learn from or to check with. A language
-    of which no text is labelled may be taken for none.
+    all others without labelled rows to learn from. A language of which no text is
+    labelled may be taken for none.
     """
     lettered = docs.filter(F.col(text).rlike(r"\p{L}"))
     labelled = lettered.filter(F.col(lang).isNotNull() & (F.col(lang) != UNKNOWN))
-    share = min(0.25, checked / max(1, labelled.count()))
-    apart = F.pmod(F.xxhash64(F.lit("apart"), key), F.lit(1 << 20)) < int(share * (1 << 20))
-    model = train_detector(labelled.filter(~apart), text, lang, key, learn_unknown=True)
+    model = train_detector(labelled, text, lang, key, learn_unknown=True)
     if model is None:
         return lettered
+    model = learn_from_all(model, labelled, text, lang)
     found = language(model, text)
     unknown = F.when((found["lang"] == UNKNOWN) & (F.length(text) >= TELLING), found["score"]).otherwise(0.0)
-    limit = labelled.filter(apart).agg(F.percentile(unknown, 1 - lost)).first()[0]
-    return lettered if limit is None else lettered.filter(unknown <= min(max(limit, 0.5), surest))
+    # The labelled rows by score, in steps of a thousandth: at most ``lost`` of them lie above the limit.
+    counts = labelled.groupBy(F.ceil(unknown * 1000).alias("step")).count().orderBy(F.desc("step")).collect()
+    spare, limit = lost * sum(r["count"] for r in counts), 0.0
+    for r in counts:
+        spare -= r["count"]
+        if spare < 0:
+            limit = r["step"] / 1000
+            break
+    return lettered.filter(unknown <= min(max(limit, 0.5), surest))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -163,3 +163,16 @@ def test_kth_largest(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     assert [resampling.largest_from(df, "v", k) for k in (1, 2, 3, 4, 5)] == [1e9, 5.0, 5.0, 2.5, 1.0]
     assert resampling.largest_from(df, "v", 6) == float("-inf")
+
+
+def test_every_labelled_text_trains_the_language_filter(docs_table):
+    # Made-up words. The first weights come from "aa" alone; "bb" is only in the rows gone over afterwards.
+    rng = random.Random(8)
+    texts = [(i, prose(rng, "aa" if i % 2 else "bb", 60), "aa" if i % 2 else "bb") for i in range(400)]
+    docs = docs_table([(i, t) for i, t, _ in texts]).withColumn("lang", F.when(F.col("doc_id") % 2 == 1, "aa").otherwise("bb"))
+    first = language_id.train_detector(docs.filter("doc_id < 4"), learn_unknown=True)
+    whole = language_id.learn_from_all(first, docs)
+    assert whole.languages == first.languages
+    right = lambda model: language_id.detect_languages(docs, model).filter("lang_pred = lang").count()
+    assert right(whole) > right(first) or right(whole) == len(texts)
+    assert any((a != b).any() for a, b in zip(first.weights(), whole.weights()))
