@@ -66,6 +66,11 @@ def land(batch: DataFrame, batch_id: int, landing: str, cols: list[str]) -> tupl
     path = os.path.join(landing, f"batch_id={batch_id}")
     fresh.select("*", shard).write.mode("overwrite").partitionBy("shard").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*cols), shards
+def append(batch: DataFrame, batch_id: int, landing: str) -> None:
+    """Write the batch's rows as they came; whoever reads them has to drop repeats."""
+    batch.write.mode("overwrite").parquet(os.path.join(landing, f"batch_id={batch_id}"))
+
+
 
 
 def refresh(spark: SparkSession, batch_id: int, touched: DataFrame, all_rows: DataFrame, group_cols: list[str],
