@@ -53,26 +53,24 @@ def landed(spark: SparkSession, landing: str, schema: T.StructType, shards: list
 def land(batch: DataFrame, batch_id: int, landing: str, cols: list[str]) -> tuple[DataFrame, list[int]]:
     """Write the batch's new distinct rows; return them and the shards that the batch belongs to."""
     spark = batch.sparkSession
-    rows = batch.select(*cols).distinct()
+    rows = batch.select(*cols)
     schema = rows.schema
     shard = F.pmod(F.xxhash64("video_id"), F.lit(SHARDS)).cast("int").alias("shard")
     shards = [r["shard"] for r in batch.select(shard).distinct().collect()]
-    before = landed(spark, landing, schema, shards, batch_id)
-    cond = None
-    for c in cols:
-        term = rows[c].eqNullSafe(before[c])
-        cond = term if cond is None else cond & term
-    fresh = rows.join(before, cond, "left_anti")
+    # Equal rows of this batch and of earlier ones meet in one group.
+    before = landed(spark, landing, schema, shards, batch_id).withColumn("_known", F.lit(True))
+    fresh = (before.unionByName(rows.withColumn("_known", F.lit(False))).groupBy(*cols)
+             .agg(F.max("_known").alias("_known")).filter(~F.col("_known")).select(*cols))
     path = os.path.join(landing, f"batch_id={batch_id}")
     fresh.select("*", shard).write.mode("overwrite").partitionBy("shard").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*cols), shards
+
+
 def append(batch: DataFrame, batch_id: int, landing: str) -> None:
     """Write the batch's rows as they came; whoever reads them has to drop repeats."""
     batch.write.mode("overwrite").parquet(os.path.join(landing, f"batch_id={batch_id}"))
 
 
-
-
 def refresh(spark: SparkSession, batch_id: int, touched: DataFrame, all_rows: DataFrame, group_cols: list[str],
             compute: Callable[[DataFrame], DataFrame], output: str) -> None:
     """Recompute the touched groups from all landed rows and write them for this batch."""
