@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ethospark.operators import keypoints
-from ethospark.operators.sequence import materialize
-from ethospark.plans import features
+from ethospark.operators.sequence import materialize, shuffle_tasks
+from ethospark.plans import checks, features
 from ethospark.plans.context import Job
 from ethospark.sources import ingest
 from ethospark.streaming import jobs
@@ -42,6 +42,19 @@ def test_pruning_leaves_keypoints_in_place(points, large_tables):
     assert {r.bodypart for r in pruned.select("bodypart").distinct().collect()} == set(PARTS) - {"spine_1"}
 
 
+def test_a_larger_table_takes_more_tasks(spark, points):
+    at_least = spark.sparkContext.defaultParallelism
+    assert shuffle_tasks(points) == at_least
+    assert shuffle_tasks(points, points.count() // (at_least + 5)) >= at_least + 5
+
+
+def test_gaps_are_filled_by_as_many_tasks_as_the_table_needs(spark, sf_small, large_tables, monkeypatch):
+    monkeypatch.setattr(checks, "shuffle_tasks", lambda rows: 37)
+    filled = plan(checks.gap_filled_pose(spark, sf_small))
+    # The frame grid, the positions that it meets, and the blocks of frames.
+    assert filled.count(", 37), REPARTITION_BY_NUM") == 3
+
+
 def test_clean_keypoints_take_one_shuffle(points):
     assert plan(ingest.keypoint_groups(points)).count("Exchange") == 1
 
